@@ -20,13 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def value_ranks(df: DataFrame, group: Sequence[str], value: Column, ascending: bool = True,
                 nulls: str = "last") -> DataFrame:
     """Per (group, value): the percentile, the group size and the rows ahead.
@@ -62,21 +55,35 @@ def with_peer_percentile(df: DataFrame, group: Sequence[str], metric: str, out:
                          size_col: str | None = None) -> DataFrame:
     """Add percentile column ``out`` of ``metric`` within ``group`` (and the group size)."""
     group = list(group)
-    ranks = value_ranks(df, group, F.col(metric), ascending, nulls)
-    keyed = [*group, "_v"]
-    left = df.withColumn("_v", F.col(metric))
-    joined = left.join(ranks, _null_safe_on(left, ranks, keyed), "left")
-    cols = [left[c] for c in df.columns] + [ranks["_pct"].alias(out)]
+    ranks = _renamed(value_ranks(df, group, F.col(metric), ascending, nulls), group)
+    joined = df.join(ranks, _on_renamed(group, F.col(metric)), "left")
+    cols = [*df.columns, F.col("_pct").alias(out)]
     if size_col:
-        cols.append(ranks["_n"].alias(size_col))
+        cols.append(F.col("_n").alias(size_col))
     return joined.select(*cols)
 
 
+def _renamed(ranks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rank table with its group columns renamed, so joins back never self-join."""
+    return ranks.select(*[F.col(g).alias(f"_g_{g}") for g in group],
+                        *[c for c in ranks.columns if c not in group])
+
+
+def _on_renamed(group: Sequence[str], value: Column) -> Column:
+    cond = value.eqNullSafe(F.col("_v"))
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return cond
+
+
 def with_group_size(df: DataFrame, group: Sequence[str], size_col: str) -> DataFrame:
     """Add the number of rows of each row's group (NULL keys form groups)."""
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(size_col))
-    joined = df.join(sizes, _null_safe_on(df, sizes, group), "left")
-    return joined.select(*[df[c] for c in df.columns], sizes[size_col])
+    sizes = df.groupBy(*[F.col(g).alias(f"_g_{g}") for g in group]) \
+        .agg(F.count(F.lit(1)).alias(size_col))
+    cond = F.lit(True)
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return df.join(sizes, cond, "left").select(*df.columns, size_col)
 
 
 def approx_value_ranks(df: DataFrame, group: Sequence[str], metric: str, out: str,
@@ -92,8 +99,6 @@ def approx_value_ranks(df: DataFrame, group: Sequence[str], metric: str, out: st
     if bucket_width:
         value = F.floor(value / F.lit(bucket_width)) * F.lit(bucket_width)
     keyed = df.withColumn("_bucket", value)
-    ranks = value_ranks(keyed, list(group), F.col("_bucket"), True, "last")
-    on = _null_safe_on(keyed, ranks, list(group)) & keyed["_bucket"].eqNullSafe(ranks["_v"])
-    joined = keyed.join(ranks, on, "left")
-    return joined.select(*[keyed[c] for c in df.columns], ranks["_pct"].alias(out),
-                         ranks["_n"].alias("_group_rows"))
+    ranks = _renamed(value_ranks(keyed, list(group), F.col("_bucket"), True, "last"), group)
+    joined = keyed.join(ranks, _on_renamed(group, F.col("_bucket")), "left")
+    return joined.select(*df.columns, F.col("_pct").alias(out), F.col("_n").alias("_group_rows"))

@@ -58,27 +58,19 @@ def _ids(table: str) -> list[str]:
     return [m[2] for m in MEASURES if m[1] == table]
 
 
-def measure_values(curated: S.Curated) -> DataFrame:
-    """Long-to-wide input: per curated measure row, its value in its scorecard column.
-
-    Only the measure ids the scorecard uses are read; the filter runs before
-    deduplication because the measure id is part of every measure key.
-    """
-    built_at = curated.built_at
+def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame) -> DataFrame:
+    """Long-to-wide input: per curated measure row, its value in its scorecard column."""
     parts = {
-        R.READMISSIONS: S.type_readmissions(curated.raw(R.READMISSIONS), built_at,
-                                            _ids(R.READMISSIONS)),
-        R.PATIENT_SURVEY: S.type_patient_experience(curated.raw(R.PATIENT_SURVEY), built_at,
-                                                    _ids(R.PATIENT_SURVEY))
-        .withColumnRenamed("hcahps_measure_id", "measure_id"),
-        R.TIMELY_CARE: S.type_care(curated.raw(R.TIMELY_CARE), built_at, _ids(R.TIMELY_CARE))
-        .withColumn("score", plain_decimal("score", 18, 6)),
+        R.READMISSIONS: readm,
+        R.PATIENT_SURVEY: experience.withColumnRenamed("hcahps_measure_id", "measure_id"),
+        R.TIMELY_CARE: care.withColumn("score", plain_decimal("score", 18, 6)),
     }
     frames = []
     for table, df in parts.items():
+        ids = _ids(table)
         cols = [F.when(F.col("measure_id") == mid, F.col(value)).alias(col)
                 for col, t, mid, value, _, _ in MEASURES if t == table]
-        frames.append(df.select("hospital_id", *cols))
+        frames.append(df.where(F.col("measure_id").isin(*ids)).select("hospital_id", *cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -97,12 +89,17 @@ def pivot_measures(values: DataFrame) -> DataFrame:
     return values.groupBy("hospital_id").agg(*aggs)
 
 
-def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataFrame:
-    """One row per curated hospital with identity, rating and the eight measures."""
+def scorecard_of(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
+                 care: DataFrame, built_at: Column | None = None) -> DataFrame:
+    """One row per curated hospital with identity, rating and the eight measures.
+
+    The three measure tables are unioned into one narrow frame and pivoted
+    by a single aggregate on hospital_id (pre-combined per partition), then
+    left-joined to the hospitals once.
+    """
     gold_ts = built_at if built_at is not None else S.build_time()
-    measures = pivot_measures(measure_values(curated))
-    h = curated.hospitals
-    return h.join(measures, "hospital_id", "left").select(
+    measures = pivot_measures(measure_values(readm, experience, care))
+    return hospitals.join(measures, "hospital_id", "left").select(
         "hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
         F.year("_ingest_ts").alias("year"),
         *MEASURE_COLUMNS,
@@ -111,6 +108,20 @@ def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataF
     )
 
 
+def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataFrame:
+    """The scorecard straight from raw tables.
+
+    Only the measure ids the scorecard uses are typed; the filter runs
+    before deduplication, which is valid because the measure id is part of
+    every measure key. States are not needed, so the state join is skipped.
+    """
+    b = curated.built_at
+    readm = S.type_readmissions(curated.raw(R.READMISSIONS), b, _ids(R.READMISSIONS))
+    experience = S.type_patient_experience(curated.raw(R.PATIENT_SURVEY), b, _ids(R.PATIENT_SURVEY))
+    care = S.type_care(curated.raw(R.TIMELY_CARE), b, _ids(R.TIMELY_CARE))
+    return scorecard_of(curated.hospitals, readm, experience, care, built_at)
+
+
 def build_benchmarks(scorecard: DataFrame, group=PEER_GROUP) -> DataFrame:
     """Scorecard rows with rating, readmission and experience percentiles in peer groups."""
     out = with_peer_percentile(scorecard, group, "overall_rating", "overall_rating_pctile",

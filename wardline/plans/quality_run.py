@@ -98,7 +98,8 @@ def log_rows(results: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
                           F.substring("detail", 1, DETAIL_LIMIT).alias("detail"))
 
 
-def run_quality(curated: S.Curated, log_path: str, failed_rows_path: str,
+def run_quality(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
+                care: DataFrame, log_path: str, failed_rows_path: str,
                 run_id: str = DEFAULT_RUN_ID, as_of: dt.datetime = DEFAULT_AS_OF,
                 enforce: bool = True) -> DataFrame:
     """Check every curated table, append to the log, write failing rows, then gate.
@@ -107,11 +108,9 @@ def run_quality(curated: S.Curated, log_path: str, failed_rows_path: str,
     appends nothing. Returns the log rows of this run. With ``enforce`` a
     HARD failure raises :class:`QualityGateBlocked` after both writes.
     """
-    spark = curated.spark
-    hospitals = curated.hospitals
+    spark = hospitals.sparkSession
     results = hospital_suite(hospitals, as_of).unionByName(
-        measure_suites(curated.readmissions(), curated.patient_experience(), curated.care(),
-                       hospitals))
+        measure_suites(readm, experience, care, hospitals))
     entries = log_rows(results, run_id, as_of)
     logged = tables.exists(spark, log_path) and \
         tables.read(spark, log_path, LOG_SCHEMA).where(F.col("batch_id") == run_id).limit(1).count()

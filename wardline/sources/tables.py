@@ -16,8 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-STAGING = "._staging-"
-PREVIOUS = "._previous-"
+# Staging and moved-aside versions are hidden siblings (leading dot), which
+# Spark's file listing skips, so they never show up as data or partitions.
+STAGING = ".staging-"
+PREVIOUS = ".previous-"
+
+
+def _sibling(path: str, marker: str, token: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.{name}{marker}{token}"
 
 
 class SchemaMismatch(ValueError):
@@ -50,7 +57,7 @@ def _siblings(spark: SparkSession, path: str, marker: str) -> list[str]:
     parent = p.getParent()
     if not fs.exists(parent):
         return []
-    prefix = p.getName() + marker
+    prefix = "." + p.getName() + marker
     return sorted(s.getPath().toString() for s in fs.listStatus(parent)
                   if s.getPath().getName().startswith(prefix))
 
@@ -93,7 +100,7 @@ def replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     spark = df.sparkSession
     recover(spark, path)
     token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}{STAGING}{token}"
+    staging = _sibling(path, STAGING, token)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -101,7 +108,7 @@ def replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(staging)
     if exists(spark, path):
-        previous = f"{path.rstrip('/')}{PREVIOUS}{token}"
+        previous = _sibling(path, PREVIOUS, token)
         _rename(spark, path, previous)
         _rename(spark, staging, path)
         # The version this run moved aside is dropped, as an overwrite would.
