@@ -84,3 +84,11 @@ def test_volume_tolerance(spark):
     df = spark.createDataFrame(rows, "_batch_id string, _ingest_ts timestamp")
     got = {r["batch_id"]: r["result"] for r in Q.volume_check({"t": df}).collect()}
     assert got == {"b1": "pass", "b2": "pass", "b3": "warn"}
+
+
+def test_null_rate_limit_is_exact(spark):
+    # 38 NULLs of 150 rows is 25.33%, just above a 25% limit; 37 of 148 is exactly 25%.
+    df = spark.createDataFrame([(None,)] * 38 + [(1,)] * 112, "v int")
+    assert _one(Q.column_checks(df, "t", [Q.NullRate("v", 0.25)]))[1] == "fail"
+    df = spark.createDataFrame([(None,)] * 37 + [(1,)] * 111, "v int")
+    assert _one(Q.column_checks(df, "t", [Q.NullRate("v", 0.25)]))[1:3] == ("pass", 37)

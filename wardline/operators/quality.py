@@ -80,8 +80,8 @@ class NullRate:
     def result(self, table: str, i: int) -> Column:
         nulls, rows = F.col(f"s{i}_nulls"), F.col("_rows")
         rate = percent_text(nulls, rows)
-        limit = Decimal(str(self.limit))
-        over = nulls.cast("decimal(38,0)") > rows.cast("decimal(38,0)") * F.lit(limit)
+        bp = int((Decimal(str(self.limit)) * 10_000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        over = nulls * 10_000 > rows * bp
         outcome = F.when(rows == 0, WARNED).when(over, FAIL).otherwise(PASS)
         detail = (F.when(rows == 0, F.lit("empty table"))
                   .when(over, F.concat(F.lit("null rate "), rate,
@@ -217,6 +217,12 @@ def batch_volumes(raw: DataFrame, table: str) -> DataFrame:
         .select(F.lit(table).alias("table"), "_batch_id", "rows", "first_ts")
 
 
+def within_tolerance(rows: Column, previous: Column, tolerance: float) -> Column:
+    """|rows - previous| <= tolerance x previous, exactly, in whole basis points."""
+    bp = int((Decimal(str(tolerance)) * 10_000).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+    return F.abs(rows - previous) * 10_000 <= previous * bp
+
+
 def volume_changes(volumes: DataFrame, tolerance: float = 0.10) -> DataFrame:
     """Per table and batch: the previous batch's rows and pass/warn on the change.
 
@@ -225,8 +231,7 @@ def volume_changes(volumes: DataFrame, tolerance: float = 0.10) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy("table").orderBy("first_ts", "_batch_id")
     prev = F.lag("rows").over(w)
-    tol = F.lit(Decimal(str(tolerance)))
-    within = F.abs(F.col("rows") - prev).cast("decimal(38,0)") <= prev.cast("decimal(38,0)") * tol
+    within = within_tolerance(F.col("rows"), prev, tolerance)
     return volumes.select("table", "_batch_id", "rows", prev.alias("previous_rows"),
                           F.when(prev.isNull() | within, PASS).otherwise(WARNED).alias("result"))
 

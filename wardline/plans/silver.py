@@ -174,14 +174,23 @@ def clean_patient_experience(raw: DataFrame, hospitals: DataFrame,
 
 # --- timely care -----------------------------------------------------------
 
-def type_care(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
-    """Care rows, newest per (hospital, measure); score stays text. Without state."""
+def newest_care_rows(raw: DataFrame, measure_ids=None) -> DataFrame:
+    """Newest raw care row per (hospital, measure), keys as ``key_*`` columns."""
     if measure_ids is not None:
         raw = raw.where(F.trim("measure_id").isin(*measure_ids))
-    newest = _newest(raw, R.TIMELY_CARE, {
+    return _newest(raw, R.TIMELY_CARE, {
         "hospital_id": facility_key("facility_id"),
         "measure_id": F.trim("measure_id"),
     })
+
+
+def care_order(newest: DataFrame) -> Column:
+    """The full newest-first order of a care row, as one comparable struct."""
+    return F.struct(*[F.col(c) for c in (*NEWEST_FIRST, *R.SOURCE_COLUMNS[R.TIMELY_CARE])])
+
+
+def care_projection(newest: DataFrame, built_at: Column, *extra: str) -> DataFrame:
+    """Typed care columns of the newest rows; score stays text. Without state."""
     return newest.select(
         F.col("key_hospital_id").alias("hospital_id"),
         F.col("key_measure_id").alias("measure_id"),
@@ -189,10 +198,15 @@ def type_care(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
         F.trim("score").alias("score"),
         digits_to_int("sample").alias("sample"),
         F.trim("footnote").alias("footnote"),
-        "_ingest_ts", "_batch_id", built_at.alias("_silver_ts"),
+        "_ingest_ts", "_batch_id", built_at.alias("_silver_ts"), *extra,
     )
 
 
+def type_care(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
+    """Care rows, newest per (hospital, measure); score stays text. Without state."""
+    return care_projection(newest_care_rows(raw, measure_ids), built_at)
+
+
 def clean_care(raw: DataFrame, hospitals: DataFrame, built_at: Column | None = None) -> DataFrame:
     built_at = built_at if built_at is not None else build_time()
     return attach_state(type_care(raw, built_at), hospitals, before="_ingest_ts")
