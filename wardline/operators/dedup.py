@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,17 +12,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """One row per ``keys``: the row that is greatest on ``order``, compared
     column by column with NULL lowest; all remaining columns break the
     remaining ties in their current order, so the choice never depends on
-    input order.
+    input order (fully tied rows are identical).
 
-    Expressed as ``max(struct(...))`` per key. The aggregate is computed
-    partially on every input partition before the shuffle, so a key that
-    holds a large share of all rows is reduced to one row per partition
-    instead of landing whole in one task (as a window would).
+    Expressed as ``row_number() == 1`` over a descending sort. Spark plans
+    this as a per-partition group limit before the shuffle and a final one
+    after it, so a key that holds a large share of all rows is cut to one
+    row per input partition before it moves.
     """
-    keys = list(keys)
-    order = list(order)
+    keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    newest = df.groupBy(*keys).agg(F.max(packed).alias("_newest"))
-    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in order + rest]) \
-        .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from wardline.functions.columns import facility_key, half_up_mean, plain_decimal
 from wardline.operators.dedup import latest_per_key
-from wardline.operators.percentile import value_ranks, with_peer_percentile
+from wardline.operators.percentile import value_ranks, with_peer_percentile, with_peer_percentiles
 from wardline.plans import silver as S
 from wardline.sources import raw as R
 from wardline.sources import tables
@@ -124,15 +124,28 @@ def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataF
 
 def build_benchmarks(scorecard: DataFrame, group=PEER_GROUP) -> DataFrame:
     """Scorecard rows with rating, readmission and experience percentiles in peer groups."""
-    out = with_peer_percentile(scorecard, group, "overall_rating", "overall_rating_pctile",
-                               ascending=True, size_col="peer_group_size")
-    out = with_peer_percentile(out, group, "readmission_rate_overall", "readmission_rate_pctile",
-                               ascending=False)
-    out = with_peer_percentile(out, group, "hcahps_overall_topbox", "patient_experience_pctile",
-                               ascending=True)
+    out = with_peer_percentiles(scorecard, ["hospital_id", "year"], group, [
+        ("overall_rating", "overall_rating_pctile", True),
+        ("readmission_rate_overall", "readmission_rate_pctile", False),
+        ("hcahps_overall_topbox", "patient_experience_pctile", True),
+    ], size_col="peer_group_size")
     return out.select(*[f.name for f in BENCHMARKS_SCHEMA.fields])
 
 
+def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written under the shared checkpoint folder and read back.
+
+    Used where one plan feeds several aggregates and joins: Spark cannot
+    reuse a subplan that column pruning has shaped differently for each
+    consumer, so without this every consumer would recompute the whole
+    lineage from the raw tables. Writing also cuts the lineage, so a lost
+    executor does not force a recomputation from the raw tables.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scorecard computed from the raw tables of ``source_dir`` (not written)."""
     return build_scorecard(S.Curated(spark, source_dir))
@@ -140,7 +153,7 @@ def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The peer benchmarks computed from the raw tables of ``source_dir`` (not written)."""
-    return build_benchmarks(scorecard(spark, source_dir))
+    return build_benchmarks(materialized(scorecard(spark, source_dir)))
 
 
 # --- sink jobs -------------------------------------------------------------

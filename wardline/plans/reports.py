@@ -131,7 +131,7 @@ def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
 
 def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX") -> DataFrame:
     """One state's hospitals with rating, readmission, experience and peer percentile."""
-    card = G.scorecard(spark, source_dir)
+    card = G.materialized(G.scorecard(spark, source_dir))
     return state_lookup(card, G.build_benchmarks(card), state)
 
 

@@ -160,6 +160,35 @@ def align_to_schema(batch: DataFrame, table: T.StructType) -> DataFrame:
     ])
 
 
+def _move_files_into(spark: SparkSession, staging: str, path: str) -> None:
+    """Move the data files of a committed staging folder into the table folder."""
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, path)
+    fs.mkdirs(dst)
+    token = uuid.uuid4().hex[:8]
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if not fs.rename(status.getPath(), _jpath(spark, f"{path.rstrip('/')}/{token}-{name}")):
+            raise OSError(f"could not move {name} into {path}")
+    fs.delete(src, True)
+
+
+def append(batch: DataFrame, path: str) -> int:
+    """Append ``batch`` to the table at ``path``; return the rows appended.
+
+    The batch is written completely to a staging folder first and counted
+    there (from Parquet footers), then its files are moved into the table.
+    """
+    spark = batch.sparkSession
+    staging = _sibling(path, STAGING, uuid.uuid4().hex[:12])
+    batch.write.mode("errorifexists").parquet(staging)
+    rows = spark.read.parquet(staging).count()
+    _move_files_into(spark, staging, path)
+    return rows
+
+
 def schema_checked_append(batch: DataFrame, path: str, table_schema: T.StructType | None = None
                           ) -> int:
     """Append ``batch`` to the table at ``path`` when its schema fits.
@@ -168,8 +197,6 @@ def schema_checked_append(batch: DataFrame, path: str, table_schema: T.StructTyp
     (writing nothing) when a column is extra or retyped. A missing table is
     created with the batch's schema.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
     spark = batch.sparkSession
     recover(spark, path)
     if exists(spark, path):
@@ -178,6 +205,4 @@ def schema_checked_append(batch: DataFrame, path: str, table_schema: T.StructTyp
         if problems:
             raise SchemaMismatch("; ".join(problems))
         batch = align_to_schema(batch, schema)
-    obs = Observation("appended")
-    batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
-    return int(obs.get["rows"])
+    return append(batch, path)
