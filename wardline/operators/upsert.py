@@ -59,18 +59,30 @@ def upsert_table(source: DataFrame, path: str, keys: Sequence[str],
                  ignore: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` and return the table.
 
-    Creates the table when absent. Rejects NULL or repeated source keys
-    before writing anything. The merged version is staged and swapped in,
-    so a failed run leaves the previous table readable.
+    The source is computed once and written to a staging folder beside the
+    table; its keys are validated there (NULL or repeated keys reject the
+    whole upsert, writing nothing to the table). A missing table is created
+    by renaming the staged source into place; otherwise the merged version
+    is staged and swapped in, so a failed run leaves the previous table
+    readable.
     """
     spark = source.sparkSession
-    validate_keys(source, keys)
+    schema = source.schema
     tables.recover(spark, path)
-    if tables.exists(spark, path):
-        target = tables.read(spark, path, source.schema if not partition_by else None)
-        merged = merge(target.select(*source.columns), source, keys, ignore)
-    else:
-        merged = source
-    tables.replace(merged, path, partition_by)
-    out = tables.read(spark, path, source.schema if not partition_by else None)
+    incoming = tables.stage(source)
+    try:
+        staged = spark.read.schema(schema).parquet(incoming)
+        validate_keys(staged, keys)
+        if tables.exists(spark, path) or partition_by:
+            if tables.exists(spark, path):
+                target = tables.read(spark, path, schema if not partition_by else None)
+                merged = merge(target.select(*source.columns), staged, keys, ignore)
+            else:
+                merged = staged
+            tables.replace(merged, path, partition_by)
+        else:
+            tables.promote(spark, incoming, path)
+    finally:
+        tables.discard(spark, incoming)
+    out = tables.read(spark, path, schema if not partition_by else None)
     return out.select(*source.columns)

@@ -117,6 +117,33 @@ def replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         _rename(spark, staging, path)
 
 
+def stage(df: DataFrame, near: str | None = None) -> str:
+    """Write ``df`` once to a new hidden staging folder and return its path.
+
+    The folder sits beside ``near`` when given, else under the shared
+    checkpoint folder. Reading the staged copy instead of ``df`` avoids
+    recomputing its lineage for every later use.
+    """
+    from wardline.session import fresh_dir
+    token = uuid.uuid4().hex[:12]
+    path = _sibling(near, ".incoming-", token) if near else fresh_dir(df.sparkSession, "staged")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def promote(spark: SparkSession, staged: str, path: str) -> None:
+    """Make a committed staged folder the table at ``path`` (which must not exist)."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _rename(spark, staged, path)
+
+
+def discard(spark: SparkSession, staged: str) -> None:
+    """Remove a staging folder created by :func:`stage` in this run (if still there)."""
+    if exists(spark, staged):
+        _delete(spark, staged)
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by this module, after recovering an interrupted swap."""
     recover(spark, path)
