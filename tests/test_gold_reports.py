@@ -30,9 +30,18 @@ CASES = [
     ("long", gold.peer_benchmarks_long, reports_sql.PEER_BENCHMARKS_LONG_SQL, False),
     ("latest_run", reports.dash_latest_dq_run, reports_sql.LATEST_QUALITY_RUN_SQL, False),
     ("recent_results", reports.dq_recent_results, reports_sql.RECENT_QUALITY_RESULTS_SQL, True),
+    ("bed_bands", gold.bed_size_band, reports_sql.BED_SIZE_BANDS_SQL, False),
+    ("by_size", gold.peer_percentile_by_size, reports_sql.PERCENTILE_BY_SIZE_SQL, False),
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_trends_match_reference(spark, request, folder, workdir):
+    src = request.getfixturevalue(folder)
+    got = gold.readmission_trends_build(spark, src, workdir)
+    assert_same_rows(got, duck(src, reports_sql.READMISSION_TRENDS_SQL))
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference(spark, request, folder, name, job, sql, ordered):

@@ -2,6 +2,7 @@
 
 from wardline.plans.gold_sql import BENCHMARKS_CTE, SCORECARD_CTE
 from wardline.plans.silver_sql import ALL_CURATED_CTE, CURATED_HOSPITALS_CTE
+from wardline.plans.silver_sql import _key as silver_key
 
 
 def _half_up_ratio(num: str, den: str, s: int) -> str:
@@ -137,3 +138,51 @@ ORDER BY severity DESC, result ASC, "table" ASC, "check" ASC"""
 RECENT_QUALITY_RESULTS_SQL = """
 SELECT batch_id, "table", "check", severity, result, rows_failed
 FROM dq_run_summary ORDER BY run_ts DESC, batch_id DESC, "table" ASC, "check" ASC LIMIT 50"""
+
+_BEDS_CTE = f"""{CURATED_HOSPITALS_CTE},
+valid_beds AS (
+  SELECT * FROM (
+    SELECT {silver_key('facility_id')} AS hospital_id, fiscal_year, reported_at, beds,
+           row_number() OVER (PARTITION BY {silver_key('facility_id')}
+                              ORDER BY fiscal_year DESC, reported_at DESC, beds DESC) AS rn
+    FROM bed_counts WHERE beds BETWEEN 1 AND 5000
+  ) WHERE rn = 1 AND hospital_id IS NOT NULL
+),
+bands AS (
+  SELECT h.hospital_id, b.beds AS bed_count,
+         CASE WHEN b.beds IS NULL THEN NULL WHEN b.beds < 100 THEN '<100'
+              WHEN b.beds < 300 THEN '100-299' ELSE '300+' END AS size_band
+  FROM silver_hospital h LEFT JOIN valid_beds b ON h.hospital_id = b.hospital_id
+)"""
+
+BED_SIZE_BANDS_SQL = f"WITH {_BEDS_CTE} SELECT * FROM bands"
+
+PERCENTILE_BY_SIZE_SQL = f"""WITH {SCORECARD_CTE},
+valid_beds AS (
+  SELECT * FROM (
+    SELECT {silver_key('facility_id')} AS hospital_id, beds,
+           row_number() OVER (PARTITION BY {silver_key('facility_id')}
+                              ORDER BY fiscal_year DESC, reported_at DESC, beds DESC) AS rn
+    FROM bed_counts WHERE beds BETWEEN 1 AND 5000
+  ) WHERE rn = 1
+),
+banded AS (
+  SELECT s.*, CASE WHEN b.beds IS NULL THEN NULL WHEN b.beds < 100 THEN '<100'
+                   WHEN b.beds < 300 THEN '100-299' ELSE '300+' END AS size_band
+  FROM scorecard s LEFT JOIN valid_beds b ON s.hospital_id = b.hospital_id
+)
+SELECT hospital_id, year, state, hospital_type, size_band, overall_rating,
+       100 * percent_rank() OVER (PARTITION BY state, hospital_type, size_band
+                                  ORDER BY overall_rating ASC NULLS LAST) AS overall_rating_pctile,
+       count(*) OVER (PARTITION BY state, hospital_type, size_band) AS peer_group_size
+FROM banded"""
+
+READMISSION_TRENDS_SQL = f"""WITH {ALL_CURATED_CTE}
+SELECT hospital_id, measure_id, start_date, end_date, state, predicted_readmission_rate,
+       excess_readmission_ratio,
+       lag(predicted_readmission_rate) OVER w AS previous_rate,
+       CAST(predicted_readmission_rate - lag(predicted_readmission_rate) OVER w AS DECIMAL(6,4))
+         AS rate_change,
+       CAST(row_number() OVER w AS INTEGER) AS period_index
+FROM silver_readmission_measure
+WINDOW w AS (PARTITION BY hospital_id, measure_id ORDER BY start_date)"""
