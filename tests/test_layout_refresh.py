@@ -59,3 +59,34 @@ def test_gold_build_writes_state_partitions(spark, sf001, workdir):
     out = gold.gold_scorecard_build(spark, sf001, workdir)
     assert out.count() == len(duck(sf001, gold_sql.SCORECARD_SQL))
     assert all("state=" in f for f in out.inputFiles())
+
+
+def _without_orphans(spark, src, out):
+    """Input for the test: the raw tables with measure rows of unknown hospitals removed."""
+    from wardline.functions.columns import facility_key
+    from wardline.plans import silver as S
+    from wardline.sources import raw as R
+    ids = S.clean_hospitals(R.read_raw(spark, src, R.HOSPITAL)).select("hospital_id")
+    for t in (R.HOSPITAL, R.BED_COUNTS, R.MEASURE_VOCABULARY, R.QUALITY_LOG):
+        R.read_table(spark, src, t).write.parquet(f"{out}/{t}.parquet")
+    for t in R.MEASURE_TABLES:
+        raw = R.read_table(spark, src, t)
+        raw.join(ids, facility_key(raw["facility_id"]) == ids["hospital_id"], "left_semi") \
+            .write.parquet(f"{out}/{t}.parquet")
+
+
+def test_refresh_builds_gold_when_no_hard_check_fails(spark, sf001, workdir):
+    clean = f"{workdir}/clean"
+    _without_orphans(spark, sf001, clean)
+    status = {s: (st, n) for s, st, n in refresh.full_refresh(spark, clean, f"{workdir}/wh").collect()}
+    hospitals = status["silver_hospital"][1]
+    assert status["gate"] == ("proceed", 0)
+    assert status["gold_hospital_scorecard"] == ("done", hospitals)
+    assert status["gold_peer_benchmarks"] == ("done", hospitals)
+    gold_rows = sorted(spark.read.parquet(f"{workdir}/wh/gold_hospital_scorecard").collect())
+    # The original tables keep their orphan rows, so this run is blocked ...
+    blocked = {s: st for s, st, _ in
+               refresh.full_refresh(spark, sf001, f"{workdir}/wh", run_id="second").collect()}
+    assert blocked["gate"] == "blocked" and blocked["gold_hospital_scorecard"] == "blocked"
+    # ... and the gold table written before stays as it was.
+    assert sorted(spark.read.parquet(f"{workdir}/wh/gold_hospital_scorecard").collect()) == gold_rows

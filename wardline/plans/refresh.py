@@ -73,6 +73,11 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str,
 
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
-                 as_of: dt.datetime = QR.DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild curated tables, check them, and build gold tables unless a HARD check fails."""
-    return refresh(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"), as_of)
+                 as_of: dt.datetime = QR.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
+    """Rebuild curated tables, check them, and build gold tables unless a HARD check fails.
+
+    ``run_id`` (default: as_of as ``yyyyMMddTHHmmss``) names the quality run;
+    a run id already in the quality log is not checked again, so restarting
+    a stopped run reuses its results.
+    """
+    return refresh(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"), as_of, run_id)
