@@ -135,6 +135,14 @@ def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX") -
     return state_lookup(card, G.build_benchmarks(card), state)
 
 
+def state_lookup_from_tables(spark: SparkSession, warehouse: str, state: str = "TX") -> DataFrame:
+    """The state lookup read from written gold tables; the state filter prunes partitions."""
+    from wardline.sources import tables
+    card = tables.read(spark, f"{warehouse}/{G.GOLD_SCORECARD}", G.SCORECARD_SCHEMA)
+    bench = tables.read(spark, f"{warehouse}/{G.GOLD_BENCHMARKS}", G.BENCHMARKS_SCHEMA)
+    return state_lookup(card, bench.where(F.col("state") == F.lit(state)), state)
+
+
 def gold_freshness(card: DataFrame, as_of: dt.datetime | None = None, stale_days: int = 30
                    ) -> DataFrame:
     moment = F.lit(as_of) if as_of is not None else F.current_timestamp()
