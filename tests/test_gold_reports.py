@@ -32,6 +32,8 @@ CASES = [
     ("recent_results", reports.dq_recent_results, reports_sql.RECENT_QUALITY_RESULTS_SQL, True),
     ("bed_bands", gold.bed_size_band, reports_sql.BED_SIZE_BANDS_SQL, False),
     ("by_size", gold.peer_percentile_by_size, reports_sql.PERCENTILE_BY_SIZE_SQL, False),
+    ("trend_summary", gold.readmission_trend_summary, reports_sql.READMISSION_TREND_SUMMARY_SQL,
+     False),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     ("freshness", quality_run.dq_freshness, quality_sql.HOSPITAL_FRESHNESS_SQL),
     ("volume", quality_run.dq_volume, quality_sql.BATCH_VOLUME_SQL),
     ("gate", quality_run.dq_gate, quality_sql.GATE_SQL),
+    ("measure_soft_failures", quality_run.measure_soft_failures,
+     quality_sql.MEASURE_SOFT_FAILURES_SQL),
 ]
 
 

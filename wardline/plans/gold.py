@@ -306,3 +306,26 @@ def heart_outcomes(card: DataFrame, state: str = "VA") -> DataFrame:
 
 def heart_outcomes_in_state(spark: SparkSession, source_dir: str, state: str = "VA") -> DataFrame:
     return heart_outcomes(scorecard(spark, source_dir), state)
+
+
+def trend_summary(trend_rows: DataFrame) -> DataFrame:
+    """Per state and readmission measure: how hospitals' rates moved between periods.
+
+    Counts period-over-period changes (rows with both rates): improved
+    (rate fell), worsened (rate rose) and unchanged, with the mean change.
+    Rows without a state are grouped under NULL.
+    """
+    moved = trend_rows.where(F.col("rate_change").isNotNull())
+    change = F.col("rate_change")
+    return moved.groupBy("state", "measure_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_distinct("hospital_id").alias("n_hospitals"),
+        F.count_if(change < 0).alias("improved"),
+        F.count_if(change > 0).alias("worsened"),
+        F.count_if(change == 0).alias("unchanged"),
+        F.avg(change.cast("double")).alias("mean_change"))
+
+
+def readmission_trend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state and measure, hospitals whose readmission rate improved, worsened or held."""
+    return trend_summary(trends(S.Curated(spark, source_dir).readmissions()))

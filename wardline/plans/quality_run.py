@@ -90,6 +90,36 @@ def failed_rows(hospitals: DataFrame) -> DataFrame:
         "f.check", "f.column_name", "f.value")
 
 
+def measure_failed_rows(readm: DataFrame, experience: DataFrame) -> DataFrame:
+    """Rows of the measure tables failing their soft checks, kept in their tables.
+
+    A readmission row with no predicted rate fails null_rate(predicted_readmission_rate);
+    a survey row whose top-box percentage lies outside 0..100 fails
+    range(top_box_percent,0..100). The key of the row is given as text.
+    """
+    rate = readm.where(F.col("predicted_readmission_rate").isNull()).select(
+        "hospital_id", F.col("_batch_id").alias("batch_id"),
+        F.lit(S.SILVER_READMISSION).alias("table"),
+        F.lit("null_rate(predicted_readmission_rate)").alias("check"),
+        F.concat_ws("|", "measure_id", F.col("start_date").cast("string")).alias("row_key"),
+        F.lit("predicted_readmission_rate").alias("column_name"),
+        F.lit(None).cast("string").alias("value"))
+    top = F.col("top_box_percent")
+    box = experience.where((top < 0) | (top > 100)).select(
+        "hospital_id", F.col("_batch_id").alias("batch_id"),
+        F.lit(S.SILVER_EXPERIENCE).alias("table"),
+        F.lit("range(top_box_percent,0..100)").alias("check"),
+        F.col("hcahps_measure_id").alias("row_key"),
+        F.lit("top_box_percent").alias("column_name"), top.cast("string").alias("value"))
+    return rate.unionByName(box)
+
+
+def measure_soft_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure-table rows that fail a soft check, with their batch and failing column."""
+    cur = S.Curated(spark, source_dir)
+    return measure_failed_rows(cur.readmissions(), cur.patient_experience())
+
+
 def log_rows(results: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
     """Results as quality-log rows of one run, with details cut to 500 characters."""
     return results.select(F.lit(run_id).alias("batch_id"),

@@ -149,3 +149,14 @@ SELECT tbl AS "table", 'volume(_batch_id)' AS "check", 'WARN' AS severity, _batc
             ELSE CAST(n AS VARCHAR) || ' rows vs ' || CAST(p AS VARCHAR) || ' in previous batch'
        END AS detail
 FROM prev"""
+
+MEASURE_SOFT_FAILURES_SQL = f"""WITH {ALL_CURATED_CTE}
+SELECT hospital_id, _batch_id AS batch_id, 'silver_readmission_measure' AS "table",
+       'null_rate(predicted_readmission_rate)' AS "check",
+       measure_id || '|' || CAST(start_date AS VARCHAR) AS row_key,
+       'predicted_readmission_rate' AS column_name, NULL AS value
+FROM silver_readmission_measure WHERE predicted_readmission_rate IS NULL
+UNION ALL
+SELECT hospital_id, _batch_id, 'silver_patient_experience', 'range(top_box_percent,0..100)',
+       hcahps_measure_id, 'top_box_percent', CAST(top_box_percent AS VARCHAR)
+FROM silver_patient_experience WHERE top_box_percent < 0 OR top_box_percent > 100"""

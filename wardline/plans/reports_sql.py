@@ -186,3 +186,11 @@ SELECT hospital_id, measure_id, start_date, end_date, state, predicted_readmissi
        CAST(row_number() OVER w AS INTEGER) AS period_index
 FROM silver_readmission_measure
 WINDOW w AS (PARTITION BY hospital_id, measure_id ORDER BY start_date)"""
+
+READMISSION_TREND_SUMMARY_SQL = f"""WITH trend AS ({READMISSION_TRENDS_SQL})
+SELECT state, measure_id, count(*) AS changes, count(DISTINCT hospital_id) AS n_hospitals,
+       count(*) FILTER (WHERE rate_change < 0) AS improved,
+       count(*) FILTER (WHERE rate_change > 0) AS worsened,
+       count(*) FILTER (WHERE rate_change = 0) AS unchanged,
+       avg(CAST(rate_change AS DOUBLE)) AS mean_change
+FROM trend WHERE rate_change IS NOT NULL GROUP BY state, measure_id"""
