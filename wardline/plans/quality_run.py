@@ -162,7 +162,7 @@ def dq_hospital_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_measure_suites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key, referential, null-rate and range checks of the curated measure tables."""
-    cur = S.Curated(spark, source_dir)
+    cur = S.Curated(spark, source_dir).materialized()
     return measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(), cur.hospitals)
 
 
@@ -208,7 +208,7 @@ def dq_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether downstream builds may proceed: no HARD failure among the suite results."""
-    cur = S.Curated(spark, source_dir)
+    cur = S.Curated(spark, source_dir).materialized()
     results = hospital_suite(cur.hospitals).unionByName(
         measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(), cur.hospitals))
     return Q.gate(results)

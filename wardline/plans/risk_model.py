@@ -134,7 +134,7 @@ def readmission_risk_model(spark: SparkSession, source_dir: str, warehouse: str
                            ) -> DataFrame:
     """Train the readmission risk model, store it, and score every curated hospital."""
     warehouse = warehouse or fresh_dir(spark, "warehouse")
-    cur = S.Curated(spark, source_dir)
+    cur = S.Curated(spark, source_dir).materialized()
     bands = G.latest_bed_counts(R.read_table(spark, source_dir, R.BED_COUNTS), cur.hospitals)
     return train_and_score(cur.hospitals, cur.readmissions(), cur.patient_experience(), cur.care(),
                            bands, f"{warehouse}/readmission_risk_model",

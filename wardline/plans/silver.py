@@ -222,6 +222,7 @@ class Curated:
         self.source_dir = source_dir
         self.built_at = built_at if built_at is not None else build_time()
         self._hospitals = None
+        self._stored: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return R.read_raw(self.spark, self.source_dir, name)
@@ -233,14 +234,44 @@ class Curated:
         return self._hospitals
 
     def readmissions(self) -> DataFrame:
+        if SILVER_READMISSION in self._stored:
+            return self._stored[SILVER_READMISSION]
         return clean_readmissions(self.raw(R.READMISSIONS), self.hospitals, self.built_at)
 
     def patient_experience(self) -> DataFrame:
+        if SILVER_EXPERIENCE in self._stored:
+            return self._stored[SILVER_EXPERIENCE]
         return clean_patient_experience(self.raw(R.PATIENT_SURVEY), self.hospitals, self.built_at)
 
     def care(self) -> DataFrame:
+        if SILVER_CARE in self._stored:
+            return self._stored[SILVER_CARE]
         return clean_care(self.raw(R.TIMELY_CARE), self.hospitals, self.built_at)
 
+    def materialized(self) -> "Curated":
+        """The same tables, each computed once and read back from staged Parquet.
+
+        For jobs where one curated table feeds several checks or joins:
+        Spark cannot share a subplan that column pruning shapes differently
+        per consumer, so each would otherwise rebuild it from the raw
+        tables. The staged copies also cut the lineage, so a lost executor
+        costs a re-read, not a rebuild.
+        """
+        from wardline.sources import tables
+        out = Curated(self.spark, self.source_dir, self.built_at)
+
+        def stored(df: DataFrame) -> DataFrame:
+            return self.spark.read.schema(df.schema).parquet(tables.stage(df))
+
+        out._hospitals = stored(self.hospitals)
+        out._stored = {SILVER_READMISSION: stored(clean_readmissions(
+                           self.raw(R.READMISSIONS), out._hospitals, self.built_at)),
+                       SILVER_EXPERIENCE: stored(clean_patient_experience(
+                           self.raw(R.PATIENT_SURVEY), out._hospitals, self.built_at)),
+                       SILVER_CARE: stored(clean_care(
+                           self.raw(R.TIMELY_CARE), out._hospitals, self.built_at))}
+        return out
+
 
 # --- sink jobs -------------------------------------------------------------
 
