@@ -67,3 +67,40 @@ def test_tokens_stem_and_pair(spark):
     row = spark.createDataFrame([("Low readmissions, and the rates!",)], "t string") \
         .select(P.tokens(F.col("t")).alias("x")).first()
     assert row["x"] == ["low", "readmission", "rate", "low readmission", "readmission rate"]
+
+
+def _brute_tokens(text):
+    import re
+    words = [w for w in re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
+             if len(w) > 1 and w not in P.STOPWORDS]
+    stems = [w[:-1] if len(w) > 3 and w.endswith("s") else w for w in words]
+    return stems + [f"{a} {b}" for a, b in zip(stems, stems[1:])]
+
+
+def test_search_scores_match_brute_force_bm25(spark):
+    # Profiles and questions made up for the test.
+    docs = [("h1", "Alpha Clinic", "TX", "Acute care hospital in Austin, TX. Low readmissions."),
+            ("h2", "Beta Center", "VA", "Psychiatric hospital in Richmond, VA. High patient experience."),
+            ("h3", "Gamma General", "TX", "Acute care hospital with low readmission rates in Dallas, TX."),
+            ("h4", "Delta Health", "OH", "Critical access hospital. Emergency services offered.")]
+    questions = ["low readmission rates in TX", "psychiatric patient experience"]
+    ddf = spark.createDataFrame(docs, "hospital_id string, hospital_name string, state string, profile string")
+    qdf = spark.createDataFrame([(q,) for q in questions], "question string")
+    got = {(r["question"], r["hospital_id"]): r["score"] for r in P.search(ddf, qdf, k=4).collect()}
+    toks = {d[0]: _brute_tokens(d[3]) for d in docs}
+    avgdl = sum(len(t) for t in toks.values()) / len(toks)
+    want = {}
+    for q in questions:
+        for hid, t in toks.items():
+            score = 0.0
+            for term in set(_brute_tokens(q)):
+                tf = t.count(term)
+                if not tf:
+                    continue
+                df = sum(term in other for other in toks.values())
+                idf = math.log(1 + (len(toks) - df + 0.5) / (df + 0.5))
+                score += idf * tf * (P.K1 + 1) / (tf + P.K1 * (1 - P.B + P.B * len(t) / avgdl))
+            if score > 0:
+                want[(q, hid)] = score
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
