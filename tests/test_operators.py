@@ -138,3 +138,27 @@ def test_percentile_groups_null_keys_together(spark):
     got = {r["id"]: (r["p"], r["n"]) for r in
            with_peer_percentile(df, ["g"], "r", "p", size_col="n").collect()}
     assert got == {1: (0.0, 2), 2: (100.0, 2), 3: (0.0, 1)}
+
+
+def test_utc_dates_ignore_session_time_zone(spark):
+    from wardline.functions.columns import utc_date
+    ts = dt.datetime(2023, 12, 31, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = df.select(utc_date("t").alias("d")).first()["d"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.date(2023, 12, 31)
+
+
+def test_gold_freshness_counts_calendar_days(spark):
+    from wardline.plans.reports import gold_freshness
+    built = dt.datetime(2025, 1, 1, 23, 59, tzinfo=dt.timezone.utc)
+    card = spark.createDataFrame([(built,)], "_gold_ts timestamp")
+    for as_of, want in [(dt.datetime(2025, 1, 2, 0, 1, tzinfo=dt.timezone.utc), (1, False)),
+                        (dt.datetime(2025, 2, 1, 0, 0, tzinfo=dt.timezone.utc), (31, True)),
+                        (built, (0, False))]:
+        r = gold_freshness(card, as_of).first()
+        assert (r["days_since_last_gold_build"], r["is_stale"]) == want

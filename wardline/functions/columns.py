@@ -114,3 +114,9 @@ def percent_text(numerator, denominator) -> Column:
     d = _col(denominator).cast("decimal(38,0)")
     tenths = F.floor((n * 2000 + d) / (d * 2)).cast("long")
     return F.format_string("%d.%d%%", F.floor(tenths / 10).cast("long"), tenths % 10)
+
+
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))

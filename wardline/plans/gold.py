@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions.columns import facility_key, half_up_mean, plain_decimal
+from wardline.functions.columns import facility_key, half_up_mean, plain_decimal, utc_date
 from wardline.operators.dedup import latest_per_key
 from wardline.operators.percentile import value_ranks, with_peer_percentile, with_peer_percentiles
 from wardline.plans import silver as S
@@ -101,7 +101,7 @@ def scorecard_of(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
     measures = pivot_measures(measure_values(readm, experience, care))
     return hospitals.join(measures, "hospital_id", "left").select(
         "hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
-        F.year("_ingest_ts").alias("year"),
+        F.year(utc_date("_ingest_ts")).alias("year"),
         *MEASURE_COLUMNS,
         gold_ts.alias("_gold_ts"),
         F.col("_batch_id").alias("_source_batch_id"),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import plain_number
+from wardline.functions.columns import plain_number, utc_date
 from wardline.plans import gold as G
 from wardline.plans import silver as S
 from wardline.sources import raw as R
@@ -145,8 +145,8 @@ def state_lookup_from_tables(spark: SparkSession, warehouse: str, state: str = "
 
 def gold_freshness(card: DataFrame, as_of: dt.datetime | None = None, stale_days: int = 30
                    ) -> DataFrame:
-    moment = F.lit(as_of) if as_of is not None else F.current_timestamp()
-    days = F.datediff(F.to_date(moment), F.to_date(F.max("_gold_ts")))
+    moment = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    days = F.datediff(utc_date(moment), utc_date(F.max("_gold_ts")))
     return card.agg(days.cast("int").alias("days_since_last_gold_build")) \
         .withColumn("is_stale", F.col("days_since_last_gold_build") > stale_days)
 
