@@ -58,7 +58,7 @@ def workdir():
 
 
 def duck(source_dir: str, sql: str) -> list[dict]:
-    """Run reference SQL in DuckDB over the folder's tables, registered as views."""
+    """Run SQL in DuckDB over the folder's tables, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -96,7 +96,7 @@ def sort_key(row):
 
 
 def assert_same_rows(spark_df, oracle: list[dict], columns=None, ordered=False):
-    """Spark rows equal the reference rows as a multiset (or in order)."""
+    """Spark rows equal the rows the SQL returns, as a multiset (or in order)."""
     cols = columns or spark_df.columns
     got = rows_of(spark_df, cols)
     want = [tuple(_norm(r[c]) for c in cols) for r in oracle]

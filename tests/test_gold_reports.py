@@ -1,4 +1,4 @@
-"""Scorecard, benchmarks and reports against reference SQL at sf0.01 and on odd data."""
+"""Scorecard, benchmarks and reports against independent SQL at sf0.01 and on odd data."""
 
 import pytest
 
@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_trends_match_reference(spark, request, folder, workdir):
+def test_trends_match_sql(spark, request, folder, workdir):
     src = request.getfixturevalue(folder)
     got = gold.readmission_trends_build(spark, src, workdir)
     assert_same_rows(got, duck(src, reports_sql.READMISSION_TRENDS_SQL))
@@ -46,7 +46,7 @@ def test_trends_match_reference(spark, request, folder, workdir):
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference(spark, request, folder, name, job, sql, ordered):
+def test_query_matches_sql(spark, request, folder, name, job, sql, ordered):
     src = request.getfixturevalue(folder)
     got = job(spark, src)
     want = duck(src, sql)

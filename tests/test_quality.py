@@ -1,4 +1,4 @@
-"""Quality checks against reference SQL, and hand-made edge rows."""
+"""Quality checks against independent SQL, and hand-made edge rows."""
 
 import datetime as dt
 
@@ -26,12 +26,12 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_check_matches_reference(spark, request, folder, name, job, sql):
+def test_check_matches_sql(spark, request, folder, name, job, sql):
     src = request.getfixturevalue(folder)
     assert_same_rows(job(spark, src), duck(src, sql))
 
 
-def test_failed_rows_match_reference(spark, odd, workdir):
+def test_failed_rows_match_sql(spark, odd, workdir):
     got = quality_run.dq_failed_rows(spark, odd, workdir)
     assert_same_rows(got, duck(odd, quality_sql.FAILED_HOSPITAL_ROWS_SQL))
 

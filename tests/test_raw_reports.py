@@ -1,4 +1,4 @@
-"""Raw-table reports against reference SQL."""
+"""Raw-table reports against independent SQL."""
 
 import pytest
 
@@ -19,13 +19,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, request, folder, name, job, sql, ordered):
+def test_report_matches_sql(spark, request, folder, name, job, sql, ordered):
     src = request.getfixturevalue(folder)
     assert_same_rows(job(spark, src), duck(src, sql), ordered=ordered)
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_incremental_merge_matches_reference(spark, request, folder, workdir):
+def test_incremental_merge_matches_sql(spark, request, folder, workdir):
     src = request.getfixturevalue(folder)
     got = raw_reports.incremental_silver_merge(spark, src, warehouse=workdir)
     cols = [c for c in got.columns if c != "_silver_ts"]

@@ -1,4 +1,4 @@
-"""Curated builds against reference SQL, plus hand-made edge rows."""
+"""Curated builds against independent SQL, plus hand-made edge rows."""
 
 import datetime as dt
 
@@ -16,14 +16,14 @@ def NO_TS(df):
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_curated_hospitals_match_reference(spark, request, folder):
+def test_curated_hospitals_match_sql(spark, request, folder):
     src = request.getfixturevalue(folder)
     got = silver.clean_hospitals(R.read_raw(spark, src, R.HOSPITAL))
     assert_same_rows(got, duck(src, silver_sql.CURATED_HOSPITALS_SQL), NO_TS(got))
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_curated_measures_match_reference(spark, request, folder):
+def test_curated_measures_match_sql(spark, request, folder):
     src = request.getfixturevalue(folder)
     cur = silver.Curated(spark, src)
     for df, sql in [(cur.readmissions(), silver_sql.CURATED_READMISSIONS_SQL),

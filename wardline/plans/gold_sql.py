@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scorecard and peer benchmarks.
+"""Independent SQL (DuckDB dialect) for the scorecard and peer benchmarks.
 
 Means are rounded half up with integer arithmetic on exact sums, and
 percentiles use ``percent_rank``, independently of the DataFrame code.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality checks of the curated tables."""
+"""Independent SQL (DuckDB dialect) for the quality checks of the curated tables."""
 
 from wardline.plans.silver_sql import ALL_CURATED_CTE, CURATED_HOSPITALS_CTE, _key
 

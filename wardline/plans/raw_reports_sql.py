@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the raw-table reports."""
+"""Independent SQL (DuckDB dialect) for the raw-table reports."""
 
 from wardline.plans.silver_sql import CURATED_HOSPITALS_CTE, _key
 

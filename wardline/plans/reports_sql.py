@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard and summary queries."""
+"""Independent SQL (DuckDB dialect) for the dashboard and summary queries."""
 
 from wardline.plans.gold_sql import BENCHMARKS_CTE, SCORECARD_CTE
 from wardline.plans.silver_sql import ALL_CURATED_CTE, CURATED_HOSPITALS_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the curated tables, used to test the builds.
+"""Independent SQL (DuckDB dialect) for the curated tables, used to test the builds.
 
 Each constant is a list of common table expressions over the raw tables,
 registered as views under their table names. They state the cleaning
