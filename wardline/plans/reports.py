@@ -135,11 +135,21 @@ def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX") -
     return state_lookup(card, G.build_benchmarks(card), state)
 
 
-def state_lookup_from_tables(spark: SparkSession, warehouse: str, state: str = "TX") -> DataFrame:
-    """The state lookup read from written gold tables; the state filter prunes partitions."""
+def read_gold(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """The written scorecard and peer benchmarks of a warehouse, for dashboards.
+
+    Every dashboard function above takes these as its input; filters on
+    state prune the state partitions of both tables.
+    """
     from wardline.sources import tables
     card = tables.read(spark, f"{warehouse}/{G.GOLD_SCORECARD}", G.SCORECARD_SCHEMA)
     bench = tables.read(spark, f"{warehouse}/{G.GOLD_BENCHMARKS}", G.BENCHMARKS_SCHEMA)
+    return card.select(*G.SCORECARD_SCHEMA.fieldNames()), bench.select(*G.BENCHMARKS_SCHEMA.fieldNames())
+
+
+def state_lookup_from_tables(spark: SparkSession, warehouse: str, state: str = "TX") -> DataFrame:
+    """The state lookup read from written gold tables; the state filter prunes partitions."""
+    card, bench = read_gold(spark, warehouse)
     return state_lookup(card, bench.where(F.col("state") == F.lit(state)), state)
 
 
