@@ -76,3 +76,27 @@ def test_landing_stream_resumes_exactly_once(spark, workdir):
     q.awaitTermination()
     got = sorted((r["a"], r["b"], r["_batch_id"]) for r in landing.read_landed(spark, root).collect())
     assert got == [("1", "x\ny", "b1"), ("2", 'say "hi"', "b1"), ("3", "z", "b2")]
+
+
+def test_micro_batch_rewrites_only_touched_buckets(spark, workdir):
+    hospitals = spark.createDataFrame([(f"45000{i}", "TX") for i in range(8)],
+                                      "hospital_id string, state string")
+    path = f"{workdir}/care"
+    first = _care(spark, [(f"45000{i}", m, "1", 1) for i in range(8) for m in ("OP_18b", "SEP_1")])
+    care_upsert.apply_batch(first, hospitals, path, buckets=8)
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(path):
+            if "_bucket=" in root:
+                out[root.rsplit("/", 1)[1]] = sorted(n for n in names if n.endswith(".parquet"))
+        return out
+
+    before = files()
+    update = _care(spark, [("450003", "SEP_1", "2", 5)])
+    touched = update.select(care_upsert.bucket_of(["facility_id", "measure_id"], 8)).first()[0]
+    care_upsert.apply_batch(update, hospitals, path, buckets=8)
+    after = files()
+    assert {b for b in before if before[b] != after.get(b)} == {f"_bucket={touched}"}
+    got = {(r["hospital_id"], r["measure_id"]): r["score"] for r in care_upsert.read_care(spark, path).collect()}
+    assert len(got) == 16 and got[("450003", "SEP_1")] == "2"

@@ -144,6 +144,41 @@ def discard(spark: SparkSession, staged: str) -> None:
         _delete(spark, staged)
 
 
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence) -> None:
+    """Replace partitions ``column=value`` of the table at ``path`` with ``df``'s rows.
+
+    ``df`` holds the complete new content of exactly those partitions. It
+    is staged once (partitioned by ``column``); then each partition folder
+    is swapped in by renames, leaving all other partitions untouched. The
+    swaps are not atomic as a group: a job that stops midway has replaced
+    some partitions, and re-running it with the same input completes it.
+    """
+    spark = df.sparkSession
+    token = uuid.uuid4().hex[:12]
+    staging = _sibling(path, STAGING, token)
+    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    fs, root = _fs(spark, path)
+    fs.mkdirs(root)
+    for v in values:
+        name = f"{column}={v}"
+        new = f"{staging}/{name}"
+        if not exists(spark, new):
+            continue
+        replace_folder(spark, new, f"{path.rstrip('/')}/{name}")
+    _delete(spark, staging)
+
+
+def replace_folder(spark: SparkSession, new: str, path: str) -> None:
+    """Swap the committed folder ``new`` in as ``path``, dropping the version moved aside."""
+    if exists(spark, path):
+        previous = _sibling(path, PREVIOUS, uuid.uuid4().hex[:12])
+        _rename(spark, path, previous)
+        _rename(spark, new, path)
+        _delete(spark, previous)
+    else:
+        _rename(spark, new, path)
+
+
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a table written by this module, after recovering an interrupted swap."""
     recover(spark, path)

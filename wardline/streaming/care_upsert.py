@@ -39,29 +39,59 @@ def merge_newer(target: DataFrame, incoming: DataFrame, keys=S.CARE_KEY) -> Data
                       for c in cols])
 
 
-def apply_batch(raw: DataFrame, hospitals: DataFrame, table_path: str) -> None:
-    """Merge one micro-batch into the care table (staged rewrite)."""
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys=S.CARE_KEY, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Hash bucket of a row's key; the table is laid out as one folder per bucket."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def apply_batch(raw: DataFrame, hospitals: DataFrame, table_path: str,
+                buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one micro-batch into the care table, rewriting only the buckets it touches.
+
+    The touched bucket numbers (at most ``buckets`` of them) are the only
+    values brought to the driver; only those bucket folders are read
+    (partition pruning), merged and swapped in. Replaying a micro-batch
+    gives the same table, so a run stopped between bucket swaps completes
+    when the micro-batch is retried.
+    """
     spark = raw.sparkSession
-    incoming = reduce_batch(raw, hospitals, S.build_time())
-    tables.recover(spark, table_path)
-    if tables.exists(spark, table_path):
-        merged = merge_newer(tables.read(spark, table_path, incoming.schema), incoming)
-    else:
-        merged = incoming
-    tables.replace(merged, table_path)
+    incoming = reduce_batch(raw, hospitals, S.build_time()).withColumn(BUCKET, bucket_of(buckets=buckets))
+    staged_path = tables.stage(incoming)
+    try:
+        staged = spark.read.schema(incoming.schema).parquet(staged_path)
+        touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        if tables.exists(spark, table_path):
+            current = spark.read.schema(incoming.schema).parquet(table_path) \
+                .where(F.col(BUCKET).isin(*touched))
+            merged = merge_newer(current, staged)
+        else:
+            merged = staged
+        tables.replace_partitions(merged, table_path, BUCKET, touched)
+    finally:
+        tables.discard(spark, staged_path)
 
 
 def start_care_upsert(spark: SparkSession, stream: DataFrame, hospitals: DataFrame,
-                      table_path: str, checkpoint: str, available_now: bool = True
-                      ) -> StreamingQuery:
+                      table_path: str, checkpoint: str, available_now: bool = True,
+                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start upserting streamed raw care rows into the care table at ``table_path``."""
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, eid: apply_batch(df, hospitals, table_path)))
+              .foreachBatch(lambda df, eid: apply_batch(df, hospitals, table_path, buckets)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_care(spark: SparkSession, table_path: str) -> DataFrame:
-    """The care table as the curated build defines it (order column dropped)."""
-    return tables.read(spark, table_path).drop(ORDER)
+    """The care table as the curated build defines it (order and bucket columns dropped)."""
+    return spark.read.parquet(table_path).drop(ORDER, BUCKET).select(*CARE_COLUMNS)
+
+
+CARE_COLUMNS = ("hospital_id", "measure_id", "measure_name", "score", "sample", "footnote",
+                "state", "_ingest_ts", "_batch_id", "_silver_ts")
