@@ -92,6 +92,8 @@ def test_upsert_replaces_inserts_and_never_deletes(spark, workdir):
         upsert_table(spark.createDataFrame([(4, "x"), (4, "y")], schema), path, ["k"])
     with pytest.raises(InvalidUpsertSource):
         upsert_table(spark.createDataFrame([(None, "x")], schema), path, ["k"])
+    with pytest.raises(tables.SchemaMismatch):
+        upsert_table(spark.createDataFrame([(5, 1)], "k int, v int"), path, ["k"])
     assert sorted(tables.read(spark, path).collect()) == once
 
 

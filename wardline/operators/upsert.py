@@ -55,6 +55,15 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ])
 
 
+def check_same_schema(table, source, partition_by: Sequence[str] = ()) -> None:
+    """An upsert replaces rows whole, so the source must have the table's columns and types."""
+    problems = tables.check_append_schema(table, source)
+    missing = {f.name for f in table.fields} - {f.name for f in source.fields}
+    problems += [f"missing column {m}" for m in sorted(missing) if m not in partition_by]
+    if problems:
+        raise tables.SchemaMismatch("; ".join(problems))
+
+
 def upsert_table(source: DataFrame, path: str, keys: Sequence[str],
                  ignore: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` and return the table.
@@ -75,7 +84,8 @@ def upsert_table(source: DataFrame, path: str, keys: Sequence[str],
         validate_keys(staged, keys)
         if tables.exists(spark, path) or partition_by:
             if tables.exists(spark, path):
-                target = tables.read(spark, path, schema if not partition_by else None)
+                target = tables.read(spark, path, None)
+                check_same_schema(target.schema, schema, partition_by)
                 merged = merge(target.select(*source.columns), staged, keys, ignore)
             else:
                 merged = staged
