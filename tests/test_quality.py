@@ -94,3 +94,21 @@ def test_null_rate_limit_is_exact(spark):
     assert _one(Q.column_checks(df, "t", [Q.NullRate("v", 0.25)]))[1] == "fail"
     df = spark.createDataFrame([(None,)] * 37 + [(1,)] * 111, "v int")
     assert _one(Q.column_checks(df, "t", [Q.NullRate("v", 0.25)]))[1:3] == ("pass", 37)
+
+
+def test_quality_run_persists_then_blocks_and_logs_once(spark, sf001, workdir):
+    from wardline.plans import silver as S
+    from wardline.sources import tables
+    cur = S.Curated(spark, sf001)
+    log, failed = f"{workdir}/log", f"{workdir}/failed"
+    args = (cur.hospitals, cur.readmissions(), cur.patient_experience(), cur.care(), log, failed)
+    for _ in range(2):
+        with pytest.raises(Q.QualityGateBlocked) as blocked:
+            quality_run.run_quality(*args)
+        assert blocked.value.hard_failures > 0
+    logged = tables.read(spark, log, quality_run.LOG_SCHEMA)
+    assert logged.count() == 14
+    assert logged.where("batch_id = '20250131T000000'").count() == 14
+    assert tables.read(spark, failed).count() == len(duck(sf001, quality_sql.FAILED_HOSPITAL_ROWS_SQL))
+    ok = quality_run.run_quality(*args, run_id="next", enforce=False)
+    assert ok.count() == 14 and tables.read(spark, log).count() == 28
