@@ -158,9 +158,17 @@ def benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- sink jobs -------------------------------------------------------------
 
+ROWS_PER_FILE = 1_000_000
+
+
 def write_by_state(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Replace the table at ``path`` (data and schema), partitioned by state."""
-    tables.replace(df, path, partition_by=["state"])
+    """Replace the table at ``path`` (data and schema), partitioned by state.
+
+    Rows are shuffled by state first, so each state folder gets one file
+    (split at ``ROWS_PER_FILE`` rows) instead of one per writing task.
+    """
+    tables.replace(df.repartition("state"), path, partition_by=["state"],
+                   max_records_per_file=ROWS_PER_FILE)
     return tables.read(df.sparkSession, path, schema).select(*schema.fieldNames())
 
 
