@@ -9,6 +9,7 @@ therefore ends with the same tables and statuses.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +41,19 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str,
     status.append((S.SILVER_HOSPITAL, "done", hospitals.count()))
     # Later stages read the written tables, so they see exactly what was stored.
     b = cur.built_at
-    stored = {}
-    for name, rows, keys in [
+    jobs = [
         (S.SILVER_READMISSION, S.clean_readmissions(cur.raw(S.R.READMISSIONS), hospitals, b),
          S.READMISSION_KEY),
         (S.SILVER_EXPERIENCE, S.clean_patient_experience(cur.raw(S.R.PATIENT_SURVEY), hospitals, b),
          S.EXPERIENCE_KEY),
         (S.SILVER_CARE, S.clean_care(cur.raw(S.R.TIMELY_CARE), hospitals, b), S.CARE_KEY),
-    ]:
-        stored[name] = upsert_table(rows, path(name), keys, ign)
+    ]
+    # The three measure tables depend only on the hospital table: upsert them side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(upsert_table, rows, path(name), keys, ign)
+                   for name, rows, keys in jobs}
+        stored = {name: f.result() for name, f in futures.items()}
+    for name, _, _ in jobs:
         status.append((name, "done", stored[name].count()))
     readm, experience, care = (stored[S.SILVER_READMISSION], stored[S.SILVER_EXPERIENCE],
                                stored[S.SILVER_CARE])

@@ -257,6 +257,8 @@ class Curated:
         tables. The staged copies also cut the lineage, so a lost executor
         costs a re-read, not a rebuild.
         """
+        from concurrent.futures import ThreadPoolExecutor
+
         from wardline.sources import tables
         out = Curated(self.spark, self.source_dir, self.built_at)
 
@@ -264,12 +266,17 @@ class Curated:
             return self.spark.read.schema(df.schema).parquet(tables.stage(df))
 
         out._hospitals = stored(self.hospitals)
-        out._stored = {SILVER_READMISSION: stored(clean_readmissions(
-                           self.raw(R.READMISSIONS), out._hospitals, self.built_at)),
-                       SILVER_EXPERIENCE: stored(clean_patient_experience(
-                           self.raw(R.PATIENT_SURVEY), out._hospitals, self.built_at)),
-                       SILVER_CARE: stored(clean_care(
-                           self.raw(R.TIMELY_CARE), out._hospitals, self.built_at))}
+        measures = {
+            SILVER_READMISSION: clean_readmissions(self.raw(R.READMISSIONS), out._hospitals,
+                                                   self.built_at),
+            SILVER_EXPERIENCE: clean_patient_experience(self.raw(R.PATIENT_SURVEY),
+                                                        out._hospitals, self.built_at),
+            SILVER_CARE: clean_care(self.raw(R.TIMELY_CARE), out._hospitals, self.built_at),
+        }
+        # The three measure tables are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(measures)) as pool:
+            futures = {name: pool.submit(stored, df) for name, df in measures.items()}
+            out._stored = {name: f.result() for name, f in futures.items()}
         return out
 
 
