@@ -164,3 +164,10 @@ def test_gold_freshness_counts_calendar_days(spark):
                         (built, (0, False))]:
         r = gold_freshness(card, as_of).first()
         assert (r["days_since_last_gold_build"], r["is_stale"]) == want
+
+
+def test_group_size_counts_null_keys_as_a_group(spark):
+    from wardline.operators.percentile import with_group_size
+    df = spark.createDataFrame([(1, None), (2, None), (3, "X")], "id int, g string")
+    got = {r["id"]: r["n"] for r in with_group_size(df, ["g"], "n").collect()}
+    assert got == {1: 2, 2: 2, 3: 1}
