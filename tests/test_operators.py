@@ -171,3 +171,13 @@ def test_group_size_counts_null_keys_as_a_group(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, "X")], "id int, g string")
     got = {r["id"]: r["n"] for r in with_group_size(df, ["g"], "n").collect()}
     assert got == {1: 2, 2: 2, 3: 1}
+
+
+def test_release_staged_removes_only_recorded_folders(spark, workdir):
+    from wardline.session import release_staged
+    keep = f"{workdir}/keep"
+    tables.replace(spark.createDataFrame([(1,)], "x int"), keep)
+    staged = tables.stage(spark.createDataFrame([(2,)], "x int"))
+    assert tables.exists(spark, staged)
+    assert release_staged(spark) >= 1
+    assert not tables.exists(spark, staged) and tables.exists(spark, keep)

@@ -12,7 +12,7 @@ from wardline.operators.percentile import value_ranks, with_peer_percentile, wit
 from wardline.plans import silver as S
 from wardline.sources import raw as R
 from wardline.sources import tables
-from wardline.session import fresh_dir
+from wardline.session import fresh_dir, staged_dir
 
 GOLD_SCORECARD = "gold_hospital_scorecard"
 GOLD_BENCHMARKS = "gold_peer_benchmarks"
@@ -141,7 +141,7 @@ def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
     lineage from the raw tables. Writing also cuts the lineage, so a lost
     executor does not force a recomputation from the raw tables.
     """
-    path = fresh_dir(df.sparkSession, name)
+    path = staged_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -60,3 +60,35 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/wardline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Folders this process wrote as intermediate copies (see ``staged_dir``).
+_STAGED: list[str] = []
+
+
+def staged_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an intermediate copy that lazy results may still read.
+
+    Such folders cannot be removed inside the job that returns a DataFrame
+    over them; they are recorded and removed by :func:`release_staged`.
+    """
+    path = fresh_dir(spark, name)
+    _STAGED.append(path)
+    return path
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the intermediate folders this process created; returns how many.
+
+    Call it once the results that read them have been consumed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed

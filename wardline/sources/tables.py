@@ -124,9 +124,9 @@ def stage(df: DataFrame, near: str | None = None) -> str:
     checkpoint folder. Reading the staged copy instead of ``df`` avoids
     recomputing its lineage for every later use.
     """
-    from wardline.session import fresh_dir
+    from wardline.session import staged_dir
     token = uuid.uuid4().hex[:12]
-    path = _sibling(near, ".incoming-", token) if near else fresh_dir(df.sparkSession, "staged")
+    path = _sibling(near, ".incoming-", token) if near else staged_dir(df.sparkSession, "staged")
     df.write.mode("errorifexists").parquet(path)
     return path
 
