@@ -1,7 +1,5 @@
 """Approximate queries checked against exact answers within their error bounds."""
 
-import math
-
 import pytest
 
 from tests.conftest import duck

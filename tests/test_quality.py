@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from wardline.operators import quality as Q

@@ -1,17 +1,13 @@
-"""Curated builds against independent SQL, plus hand-made edge rows."""
-
-import datetime as dt
+"""Curated builds against independent SQL, at sf0.01 and on the odd data."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
 from wardline.plans import silver, silver_sql
 from wardline.sources import raw as R
 
 
-
-def NO_TS(df):
+def without_build_time(df):
     return [c for c in df.columns if c != "_silver_ts"]
 
 
@@ -19,7 +15,7 @@ def NO_TS(df):
 def test_curated_hospitals_match_sql(spark, request, folder):
     src = request.getfixturevalue(folder)
     got = silver.clean_hospitals(R.read_raw(spark, src, R.HOSPITAL))
-    assert_same_rows(got, duck(src, silver_sql.CURATED_HOSPITALS_SQL), NO_TS(got))
+    assert_same_rows(got, duck(src, silver_sql.CURATED_HOSPITALS_SQL), without_build_time(got))
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
@@ -29,4 +25,4 @@ def test_curated_measures_match_sql(spark, request, folder):
     for df, sql in [(cur.readmissions(), silver_sql.CURATED_READMISSIONS_SQL),
                     (cur.patient_experience(), silver_sql.CURATED_PATIENT_EXPERIENCE_SQL),
                     (cur.care(), silver_sql.CURATED_CARE_SQL)]:
-        assert_same_rows(df, duck(src, sql), NO_TS(df))
+        assert_same_rows(df, duck(src, sql), without_build_time(df))

@@ -3,12 +3,10 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.plans import silver as S
 from wardline.sources import raw as R
-from wardline.sources import tables
 from wardline.streaming import care_upsert, landing, volume
 
 CARE_COLS = R.SOURCE_COLUMNS[R.TIMELY_CARE]
