@@ -19,7 +19,9 @@ def test_peer_percentile_within_one_point(spark, request, folder):
         assert g["peer_group_size"] == e["peer_group_size"]
 
 
-def test_distinct_facilities_within_five_percent(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "sf1", "odd"])
+def test_distinct_facilities_within_five_percent(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     got = {r["state"]: r for r in approx.approx_hospitals_by_state(spark, sf01).collect()}
     key = silver_sql._key("facility_id")
     exact = duck(sf01, f"""SELECT upper(trim(state)) AS state, count(DISTINCT {key}) AS n,
