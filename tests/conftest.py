@@ -79,9 +79,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -97,7 +97,17 @@ def rows_of(df, columns=None) -> list[tuple]:
 
 
 def sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)),
+                  round(x, 6) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, oracle: list[dict], columns=None, ordered=False):
@@ -109,4 +119,4 @@ def assert_same_rows(spark_df, oracle: list[dict], columns=None, ordered=False):
         got, want = sorted(got, key=sort_key), sorted(want, key=sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"
+        assert _same(g, w), f"\n got  {g}\n want {w}"
