@@ -90,3 +90,26 @@ def test_refresh_builds_gold_when_no_hard_check_fails(spark, sf001, workdir):
     assert blocked["gate"] == "blocked" and blocked["gold_hospital_scorecard"] == "blocked"
     # ... and the gold table written before stays as it was.
     assert sorted(spark.read.parquet(f"{workdir}/wh/gold_hospital_scorecard").collect()) == gold_rows
+
+
+def test_compaction_skips_missing_table_and_orders_files(spark, workdir):
+    from wardline.operators import layout
+    from wardline.sources import tables
+    assert layout.compact(spark, f"{workdir}/absent", "t") is None
+    path = f"{workdir}/small"
+    df = spark.range(0, 500).selectExpr("id", "cast(id % 7 as long) as t").repartition(25)
+    tables.replace(df, path)
+    out = layout.compact(spark, path, "t", max_rows_per_file=200, tie_breakers=("id",))
+    assert sorted(r["id"] for r in out.collect()) == list(range(500))
+    assert layout.data_file_count(spark, path) <= 500 // 200 + 2
+    ranges = _file_ranges(out, ["t", "id"])
+    for (_, hi_a, _), (lo_b, _, _) in zip(ranges, ranges[1:]):
+        assert hi_a < lo_b
+
+
+def test_cluster_keys_fall_back():
+    from wardline.operators.layout import cluster_keys
+    assert cluster_keys(["state", "provider_id", "hospital_id"]) == ["state", "provider_id"]
+    assert cluster_keys(["hospital_id", "state"]) == ["state", "hospital_id"]
+    assert cluster_keys(["state", "x"]) == ["state"]
+    assert cluster_keys(["hospital_id"]) == []
