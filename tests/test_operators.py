@@ -109,6 +109,9 @@ def test_schema_checked_append_by_name(spark, workdir):
             tables.schema_checked_append(bad, path, schema)
     assert sorted(tables.read(spark, path, schema).collect()) == \
         [("a1", "b1"), ("a2", "b2"), ("a3", None)]
+    fresh = f"{workdir}/fresh"
+    assert tables.schema_checked_append(spark.createDataFrame([("x",)], "a string"), fresh) == 1
+    assert tables.read(spark, fresh).collect() == [("x",)]
 
 
 def test_interrupted_swap_is_recovered(spark, workdir):
