@@ -41,3 +41,10 @@ def test_newest_row_limits_before_the_shuffle(spark, sf001):
     from wardline.plans import silver
     plan = executed(silver.Curated(spark, sf001).hospitals)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_volume_check_reads_only_two_columns(spark, sf001):
+    plan = executed(quality_run.dq_volume(spark, sf001))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert schemas and all("ReadSchema: struct<_ingest_ts:timestamp,_batch_id:string>" in line
+                           for line in schemas)
