@@ -183,3 +183,21 @@ def test_release_staged_removes_only_recorded_folders(spark, workdir):
     assert tables.exists(spark, staged)
     assert release_staged(spark) >= 1
     assert not tables.exists(spark, staged) and tables.exists(spark, keep)
+
+
+def test_batch_diff_reports_added_removed_and_changed_columns(spark):
+    from wardline.plans.raw_reports import batch_diff
+    raw = _raw_hospitals(spark, [
+        ("b1", B1, "010001", "AL", "Yes", "3"),
+        ("b1", B1, "020002", "AK", "No", "4"),
+        ("b1", B1, "030003", "AZ", "Yes", "5"),
+        ("b2", B2, "010001", "al", "No", "2"),
+        ("b2", B2, "030003", "AZ", "Yes", "5"),
+        ("b2", B2, "040004", "AR", "Yes", "1"),
+    ])
+    got = {r["hospital_id"]: (r["change"], r["changed_columns"]) for r in batch_diff(raw, "b1", "b2").collect()}
+    assert got == {
+        "010001": ("changed", ["has_emergency_services", "overall_rating"]),
+        "020002": ("removed", []),
+        "040004": ("added", []),
+    }
