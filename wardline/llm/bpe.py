@@ -191,14 +191,13 @@ def _decoded(codec: BytePairCodec, value: list[int] | None) -> str:
 def _apply(docs, vocabulary_json, source, target, spark_type, arrow_type, convert) -> DataFrame:
     """`docs` with column `target` made from `source`; a column of that name is replaced."""
     codec = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
+    kept = [c for c in docs.columns if c != target]
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_codec(codec.value)
         for batch in batches:
             made = pa.array([convert(bpe, v) for v in batch.column(0).to_pylist()], arrow_type)
-            yield pa.record_batch([*batch.columns[1:], made], names=[*names, target])
+            yield pa.record_batch([*batch.columns[1:], made], names=[*kept, target])
 
-    kept = [c for c in docs.columns if c != target]
-    names = kept
-    out = docs.select(*kept).schema.add(target, spark_type)
+    out = docs.select(*kept, F.lit(None).cast(spark_type).alias(target)).schema
     return docs.select(F.col(f"`{source}`").alias("__source"), *kept).mapInArrow(converted, out)

@@ -110,8 +110,9 @@ def remove_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     kept = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     joined = docs.withColumn("__owner", id_order()).join(repeated, "__owner", "left").select(
         "text", "__dropped", *kept)
-    schema = docs.select(*kept).schema.add("text", "string").add("n_lines", "bigint").add(
-        "n_dropped", "bigint")
+    schema = docs.select(
+        *kept, "text", F.lit(0).cast("bigint").alias("n_lines"),
+        F.lit(0).cast("bigint").alias("n_dropped")).schema
     return joined.mapInArrow(_without_lines, schema).select(
         *[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.expressions import let
 from wardline.llm.ranges import id_order, with_id_block
 
 #: Hexadecimal digits of a leaf in a fingerprint; nodes are hashed from whole leaves.
@@ -37,8 +38,7 @@ def fingerprint(text: Column) -> Column:
                 F.transform(p, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), " ")), "-")), "/")
         return F.concat(root, F.lit(":"), leaves)
 
-    # a lambda over one element, so that the sections are hashed once for root and leaves
-    return F.element_at(F.transform(F.array(sections), tree), 1)
+    return let(sections, tree)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -49,9 +49,8 @@ def likeness(one: Column, other: Column) -> Column:
     def root(print_: Column) -> Column:
         return F.substring_index(print_, ":", 1)
 
-    pair = F.array(F.struct(leaves(one).alias("a"), leaves(other).alias("b")))
-    shared = F.element_at(F.transform(pair, lambda p: 2.0 * F.size(
-        F.array_intersect(p["a"], p["b"])) / (F.size(p["a"]) + F.size(p["b"]))), 1)
+    shared = let(F.struct(leaves(one).alias("a"), leaves(other).alias("b")), lambda p: 2.0 * F.size(
+        F.array_intersect(p["a"], p["b"])) / (F.size(p["a"]) + F.size(p["b"])))
     return F.when(root(one) == root(other), 1.0).otherwise(shared)
 
 
