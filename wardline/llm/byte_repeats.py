@@ -1,6 +1,7 @@
 """Remove long byte strings that an earlier document holds, with a difference cover sample.
 
-All suffixes of a corpus are too many to sort at once. A difference cover picks about a fifth of
+Whole copies of an earlier text are set aside first. All other suffixes of a corpus are still too
+many to sort at once. A difference cover picks about a fifth of
 the positions so that any two suffixes have sampled positions at an equal distance below the
 period. The sampled suffixes are ranked first, by the keys of their leading bytes; one whose rank
 nobody shares rules out the long matches around it. Long matches are settled by the sample
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.repeats import (
-    CANDIDATE_BITS,
     BlockedDocuments,
     cover,
     held_before,
@@ -26,6 +26,7 @@ from wardline.llm.repeats import (
     joined_texts,
     pack_mask,
     repeated,
+    span_keys,
     unpack_mask,
     window_keys,
     within,
@@ -52,6 +53,12 @@ class BlockBytes:
         at = np.flatnonzero(chosen[:len(keys)] & within(self.starts[1:], length + 1, len(keys)))
         return at, keys[at]
 
+    def whole(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and keys of the texts that are at least so long."""
+        ends = self.starts[1:] - 1
+        at = np.flatnonzero(ends - self.starts[:-1] >= length)
+        return at, span_keys(self.data, self.starts[at], ends[at])
+
     def owners(self, at: np.ndarray) -> np.ndarray:
         return id_ranks(self.table)[np.searchsorted(self.starts, at, "right") - 1]
 
@@ -72,10 +79,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     if length < PERIOD + 9:
         raise ValueError(f"strings of {length} bytes are too short for a period of {PERIOD}")
     blocked = BlockedDocuments(docs)
+    rough = blocked.candidate_bits
+    copies = blocked.answer(
+        blocked.send(lambda table: (BlockBytes(table).whole(length)[1], None)), earlier=True)
     ranks = blocked.answer(
-        blocked.send(lambda table: _sample(table, length)), earlier=False)
+        blocked.send_again(copies, lambda *block: _sample(*block, length, rough)), earlier=False)
     reaching = blocked.answer(
-        blocked.send_again(ranks, lambda *block: _reaching(*block, length)), earlier=True)
+        blocked.send_again(ranks, lambda *block: _reaching(*block, length, rough)), earlier=True)
     suffixes = blocked.answer(
         blocked.send_again(reaching, lambda *block: _suffixes(*block, length)), earlier=True)
     return blocked.finish(
@@ -92,27 +102,37 @@ def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _sample(table: pa.Table, length: int) -> tuple[np.ndarray, None]:
-    """Ranks of the sampled suffixes: keys of as many bytes as a match is sure to share."""
+def _sample(table: pa.Table, earlier: np.ndarray, _: None, length: int, rough: np.uint64):
+    """Ranks of the sampled suffixes: keys of as many bytes as a match is sure to share.
+
+    The note marks the suffixes of texts that copy an earlier one.
+    """
     texts = BlockBytes(table)
-    return texts.windows(length - PERIOD + 1, texts.sampled)[1] & CANDIDATE_BITS, None
+    at, keys = texts.whole(length)
+    copies = at[is_member(keys, earlier) | held_before(keys, id_ranks(texts.table)[at])]
+    decided, other = np.zeros(len(texts.data), bool), texts.sampled
+    for start, end in zip(texts.starts[copies], texts.starts[copies + 1], strict=True):
+        decided[start:end - length] = True
+        other[start:end] = False
+    return texts.windows(length - PERIOD + 1, other)[1] & rough, pack_mask(decided)
 
 
-def _reaching(table: pa.Table, shared: np.ndarray, _: None, length: int):
+def _reaching(table: pa.Table, shared: np.ndarray, note: bytes, length: int, rough: np.uint64):
     """Keys of the sampled strings that decide for all suffixes up to the next sampled one.
 
-    The note holds two masks: the suffixes with a shared rank within a period, and those that an
-    earlier document of the block decides.
+    The note holds two masks: the suffixes with a shared rank within a period, and those that
+    are decided, by a copy or by an earlier document of the block.
     """
     texts = BlockBytes(table)
-    at, keys = texts.windows(length - PERIOD + 1, texts.sampled)
-    keys &= CANDIDATE_BITS
+    copied = unpack_mask(note, len(texts.data))
+    at, keys = texts.windows(length - PERIOD + 1, texts.sampled & ~copied)
+    keys &= rough
     ranked = texts.mask(at[is_member(keys, np.union1d(shared, repeated(keys)))])
     near = cover(ranked[::-1], PERIOD)[:len(ranked)][::-1]
     ranked[:-PERIOD] &= ranked[PERIOD:]
     at, keys = texts.windows(length + PERIOD - 1, ranked)
     before = at[held_before(keys, texts.owners(at))]
-    decided = cover(texts.mask(before), PERIOD)[:len(ranked)]
+    decided = copied | cover(texts.mask(before), PERIOD)[:len(ranked)]
     return keys, pack_mask(np.concatenate([near, decided]))
 
 

@@ -13,8 +13,9 @@ def id_order(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1))
 
 
-def with_id_block(docs: DataFrame, block_bytes: int, text: str = "text") -> tuple[DataFrame, int]:
-    """`docs` with a column `block` that rises with `doc_id`, and the number of blocks.
+def with_id_block(docs: DataFrame, block_bytes: int, text: str = "text"
+                  ) -> tuple[DataFrame, int, int]:
+    """`docs` with a column `block` that rises with `doc_id`, the number of blocks, and the size of all texts.
 
     Equal ids share a block. A block holds about `block_bytes` of text, or less, so that there
     are at least as many blocks as shuffle partitions.
@@ -29,8 +30,8 @@ def with_id_block(docs: DataFrame, block_bytes: int, text: str = "text") -> tupl
             F.percentile_approx(F.col("doc_id").cast("bigint"), shares, 20 * count)
         ).first()[0] or []
     if not bounds:
-        return docs.withColumn("block", F.lit(0)), 1
+        return docs.withColumn("block", F.lit(0)), 1, size
     bounds = sorted({*bounds})
     order = id_order()
     block = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound < order))
-    return docs.withColumn("block", block), len(bounds) + 1
+    return docs.withColumn("block", block), len(bounds) + 1, size

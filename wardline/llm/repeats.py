@@ -22,8 +22,9 @@ from wardline.llm.ranges import with_id_block
 
 #: Text of a block; a task needs some thirty times as much memory while it hashes one.
 BLOCK_BYTES = 8 << 20
-#: Key bits that a search for candidates needs; exact matches use all 64.
-CANDIDATE_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
+#: Key bits of a search for candidates beyond those that number the bytes of the corpus. One in
+#: some ten thousand keys is then a candidate by chance; exact matches use all 64 bits.
+SPARE_BITS = 13
 
 _CHUNK = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +42,8 @@ class BlockedDocuments:
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        self.rows, count = with_id_block(docs, block_bytes)
+        self.rows, count, size = with_id_block(docs, block_bytes)
+        self.candidate_bits = np.uint64(2**64 - 2**max(0, 64 - SPARE_BITS - size.bit_length()))
         self.bits = max(1, (count - 1).bit_length())
 
     def send(self, keys_of: Callable[[pa.Table], tuple[np.ndarray, bytes | None]]) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.repeats import (
-    CANDIDATE_BITS,
     BlockedDocuments,
     cover,
     held_before,
@@ -74,10 +73,12 @@ def remove_repeated_sequences(docs: DataFrame, length: int = SEQUENCE_WORDS) ->
     """
     blocked = BlockedDocuments(docs)
     lengths = level_lengths(length)
-    messages = blocked.send(lambda table: _shortest(table, lengths[0], len(lengths) == 1))
+    rough = blocked.candidate_bits
+    messages = blocked.send(lambda table: _shortest(table, lengths[0], len(lengths) == 1, rough))
     for shorter, longer in zip(lengths, lengths[1:], strict=False):
         answers = blocked.answer(messages, earlier=False)
-        messages = blocked.send_again(answers, _doubler(shorter, longer, longer == length))
+        messages = blocked.send_again(answers, _doubler(
+            shorter, longer, longer == length, rough))
     return blocked.finish(
         blocked.answer(messages, earlier=True), lambda *block: _kept(*block, length),
         "doc_id bigint, n_words bigint, n_removed bigint, kept string",
@@ -91,26 +92,27 @@ def deduplicated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def _shortest(table: pa.Table, length: int, last: bool) -> tuple[np.ndarray, bytes | None]:
+def _shortest(table: pa.Table, length: int, last: bool, rough: np.uint64
+              ) -> tuple[np.ndarray, bytes | None]:
     words = BlockWords(table)
     keys, inside = words.windows(length)
     if last:
         return keys[inside], _first_come(words, keys, inside)
-    return keys[inside] & CANDIDATE_BITS, None
+    return keys[inside] & rough, None
 
 
-def _doubler(shorter: int, longer: int, last: bool):
+def _doubler(shorter: int, longer: int, last: bool, rough: np.uint64):
     """Keys of the longer windows whose first and last shorter window both repeat."""
     def doubled(table: pa.Table, shared: np.ndarray, note: bytes | None):
         words = BlockWords(table)
         keys, inside = words.windows(shorter)
-        keys &= CANDIDATE_BITS
+        keys &= rough
         again = inside & is_member(keys, np.union1d(shared, repeated(keys[inside])))
         keys, inside = words.windows(longer)
         inside &= again[:len(keys)] & again[longer - shorter:][:len(keys)]
         if last:
             return keys[inside], _first_come(words, keys, inside)
-        return keys[inside] & CANDIDATE_BITS, None
+        return keys[inside] & rough, None
 
     return doubled
 
