@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text patterns the cleaning rules accept.
-DIGITS = r"^[0-9]+$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Raw rating values that mark a suppressed rating (matched exactly, untrimmed).
 RATING_SENTINELS = ("Not Available", "N/A", "*")
 
 # Accepted reporting-period date formats.
-US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:

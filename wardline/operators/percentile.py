@@ -38,12 +38,12 @@ def value_ranks(df: DataFrame, group: Sequence[str], value: Column, ascending: b
     n = F.sum("_c").over(whole)
     if nulls == "last":
         denom = n
-        pct = F.when(denom == 1, F.lit(0.0)).otherwise(ahead / (denom - 1).cast("double") * 100.0)
+        pct = F.when(denom == 1, F.lit(0.0)).otherwise(100.0 * ahead / (denom - 1))
     elif nulls == "exclude":
         denom = F.sum(F.when(v.isNotNull(), F.col("_c"))).over(whole)
         pct = (F.when(v.isNull(), F.lit(None).cast("double"))
                .when(denom == 1, F.lit(0.0))
-               .otherwise(ahead / (denom - 1).cast("double") * 100.0))
+               .otherwise(100.0 * ahead / (denom - 1)))
     else:
         raise ValueError("nulls must be 'last' or 'exclude'")
     return counts.select(*group, "_v", pct.alias("_pct"), n.alias("_n"),
@@ -89,7 +89,7 @@ def with_peer_percentiles(df: DataFrame, keys: Sequence[str], group: Sequence[st
     ranks = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group],
                           F.col("_m").alias("_rm"), F.col("_v").alias("_rv"),
                           F.when(n == 1, F.lit(0.0))
-                          .otherwise(ahead / (n - 1).cast("double") * 100.0).alias("_pct"),
+                          .otherwise(100.0 * ahead / (n - 1)).alias("_pct"),
                           n.alias("_n"))
     on = (F.col("_m") == F.col("_rm")) & F.col("_v").eqNullSafe(F.col("_rv"))
     for g in group:

@@ -134,23 +134,27 @@ def run_quality(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
                 enforce: bool = True) -> DataFrame:
     """Check every curated table, append to the log, write failing rows, then gate.
 
-    The run's rows are appended once: a run id already present in the log
-    appends nothing. Returns the log rows of this run. With ``enforce`` a
-    HARD failure raises :class:`QualityGateBlocked` after both writes.
+    The checks always run, and the gate judges their results. The log gets
+    the rows of this run id that it lacks, in one file, so they appear all at
+    once and a repeated run appends nothing. Returns the run's rows. With
+    ``enforce`` a HARD failure raises :class:`QualityGateBlocked` after both writes.
     """
     spark = hospitals.sparkSession
     results = hospital_suite(hospitals, as_of).unionByName(
         measure_suites(readm, experience, care, hospitals))
-    entries = log_rows(results, run_id, as_of)
-    logged = tables.exists(spark, log_path) and \
-        tables.read(spark, log_path, LOG_SCHEMA).where(F.col("batch_id") == run_id).limit(1).count()
-    if not logged:
-        tables.schema_checked_append(entries, log_path, LOG_SCHEMA)
+    entries = tables.read(spark, tables.stage(log_rows(results, run_id, as_of)), LOG_SCHEMA)
+    missing = entries
+    tables.recover(spark, log_path)
+    if tables.exists(spark, log_path):
+        logged = tables.read(spark, log_path, LOG_SCHEMA).where(F.col("batch_id") == run_id)
+        missing = entries.join(logged.select("table", "check"), ["table", "check"], "left_anti")
+    if not missing.isEmpty():
+        tables.schema_checked_append(missing.select(*entries.columns).coalesce(1), log_path,
+                                     LOG_SCHEMA)
     tables.replace(failed_rows(hospitals), failed_rows_path)
-    written = tables.read(spark, log_path, LOG_SCHEMA).where(F.col("batch_id") == run_id)
     if enforce:
-        Q.enforce_gate(written)
-    return written
+        Q.enforce_gate(entries)
+    return entries
 
 
 # --- single-check queries -----------------------------------------------------
@@ -207,11 +211,15 @@ def dq_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether downstream builds may proceed: no HARD failure among the suite results."""
+    """Whether downstream builds may proceed: no HARD failure among the suite results.
+
+    The results are written first and the decision is made on what was written.
+    """
     cur = S.Curated(spark, source_dir).materialized()
     results = hospital_suite(cur.hospitals).unionByName(
         measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(), cur.hospitals))
-    return Q.gate(results)
+    written = tables.stage(log_rows(results, DEFAULT_RUN_ID, DEFAULT_AS_OF))
+    return Q.gate(tables.read(spark, written, LOG_SCHEMA))
 
 
 def dq_failed_rows(spark: SparkSession, source_dir: str, warehouse: str | None = None

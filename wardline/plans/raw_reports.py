@@ -116,7 +116,8 @@ def vocabulary_map(raws: dict[str, DataFrame], vocabulary: DataFrame) -> DataFra
     """Every raw measure wording mapped to the controlled vocabulary, case-insensitively.
 
     Wordings are counted per source first; the vocabulary is joined on the
-    lower-cased wording. It has one row per wording, so the join adds no rows.
+    lower-cased wording. Of wordings that differ in letter case only, the
+    vocabulary's first in binary order counts, so the join adds no rows.
     """
     parts = []
     for name, df in raws.items():
@@ -128,9 +129,10 @@ def vocabulary_map(raws: dict[str, DataFrame], vocabulary: DataFrame) -> DataFra
     words = parts[0]
     for p in parts[1:]:
         words = words.unionByName(p)
-    vocab = vocabulary.select(F.lower("measure_name").alias("_match"),
-                              F.col("canonical_name").alias("_canonical"),
-                              F.col("measure_id").alias("_vocab_id"))
+    first = F.min(F.struct("measure_name", "measure_id", "canonical_name"))
+    vocab = (vocabulary.groupBy(F.lower("measure_name").alias("_match")).agg(first.alias("_first"))
+             .select("_match", F.col("_first.canonical_name").alias("_canonical"),
+                     F.col("_first.measure_id").alias("_vocab_id")))
     joined = words.join(vocab, F.lower(words["raw_name"]) == vocab["_match"], "left")
     mapped = F.col("_match").isNotNull()
     return joined.select("source", "measure_id", "raw_name", "rows",

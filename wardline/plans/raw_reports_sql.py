@@ -36,7 +36,10 @@ SELECT w.source, w.measure_id, w.raw_name, w.rows, v.measure_name IS NOT NULL AS
        CASE WHEN v.measure_name IS NOT NULL THEN v.canonical_name ELSE w.raw_name END
          AS canonical_name,
        v.measure_id AS vocab_measure_id
-FROM words w LEFT JOIN measure_vocabulary v ON lower(w.raw_name) = lower(v.measure_name)"""
+FROM words w LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY lower(measure_name)
+                               ORDER BY measure_name, measure_id) AS place
+  FROM measure_vocabulary) v ON v.place = 1 AND lower(w.raw_name) = lower(v.measure_name)"""
 
 
 def _hospitals_over(where: str) -> str:

@@ -9,9 +9,11 @@ therefore ends with the same tables and statuses.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import quality as Q
 from wardline.operators.upsert import upsert_table
@@ -29,8 +31,8 @@ STAGES = ("silver_hospital", "silver_readmission_measure", "silver_patient_exper
 def refresh(spark: SparkSession, source_dir: str, warehouse: str,
             as_of: dt.datetime = QR.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
     """Run every stage in order; one (stage, status, rows) row per stage."""
-    run_id = run_id or as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     cur = S.Curated(spark, source_dir)
+    run_id = run_id or default_run_id(cur, as_of)
     status: list[tuple[str, str, int]] = []
     ign = ("_silver_ts",)
 
@@ -77,12 +79,19 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str,
     return spark.createDataFrame(status, "stage string, status string, rows bigint")
 
 
+def default_run_id(cur: S.Curated, as_of: dt.datetime) -> str:
+    """The run's time and a checksum of what has landed, so new landings make a new run."""
+    landed = [cur.raw(name).agg(F.count("*"), F.max("_ingest_ts"), F.max("_batch_id")).first()
+              for name in S.R.RAW_TABLES]
+    stamp = as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{stamp}-{zlib.crc32(repr(landed).encode()):08x}"
+
+
 def full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None,
                  as_of: dt.datetime = QR.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
     """Rebuild curated tables, check them, and build gold tables unless a HARD check fails.
 
-    ``run_id`` (default: as_of as ``yyyyMMddTHHmmss``) names the quality run;
-    a run id already in the quality log is not checked again, so restarting
-    a stopped run reuses its results.
+    ``run_id`` names the quality run in the log (default: :func:`default_run_id`).
+    The gate always judges the tables as they are now.
     """
     return refresh(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"), as_of, run_id)

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 # Spark's file listing skips, so they never show up as data or partitions.
 STAGING = ".staging-"
 PREVIOUS = ".previous-"
+# An append that stopped is no version of the table, so its rows have a marker of their own.
+APPENDING = ".appending-"
 
 
 def _sibling(path: str, marker: str, token: str) -> str:
@@ -76,17 +78,29 @@ def _delete(spark: SparkSession, path: str) -> None:
 def recover(spark: SparkSession, path: str) -> None:
     """Finish or undo a swap that stopped between its two renames.
 
-    If the table folder is missing, a committed staging folder is renamed
-    in; otherwise the version moved aside is put back.
+    If the table folder is missing, the staging folder of the same swap as
+    the version moved aside is renamed in; without one, that version is put
+    back. A table that never existed takes its newest committed staging folder.
     """
     if exists(spark, path):
         return
     staged = [s for s in _siblings(spark, path, STAGING) if is_complete(spark, s)]
     previous = _siblings(spark, path, PREVIOUS)
-    if staged:
-        _rename(spark, staged[-1], path)
-    elif previous:
-        _rename(spark, previous[-1], path)
+    if previous:
+        last = _newest(spark, previous)
+        token = last.rpartition(PREVIOUS)[2]
+        _rename(spark, next((s for s in staged if s.endswith(STAGING + token)), last), path)
+    elif staged:
+        _rename(spark, _newest(spark, staged), path)
+
+
+def _newest(spark: SparkSession, paths: list[str]) -> str:
+    """The folder that was changed last."""
+    def changed(path: str) -> tuple[int, str]:
+        fs, p = _fs(spark, path)
+        return fs.getFileStatus(p).getModificationTime(), path
+
+    return max(paths, key=changed)
 
 
 def replace(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -244,7 +258,7 @@ def append(batch: DataFrame, path: str) -> int:
     there (from Parquet footers), then its files are moved into the table.
     """
     spark = batch.sparkSession
-    staging = _sibling(path, STAGING, uuid.uuid4().hex[:12])
+    staging = _sibling(path, APPENDING, uuid.uuid4().hex[:12])
     batch.write.mode("errorifexists").parquet(staging)
     rows = spark.read.parquet(staging).count()
     _move_files_into(spark, staging, path)

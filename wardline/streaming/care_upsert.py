@@ -66,6 +66,8 @@ def apply_batch(raw: DataFrame, hospitals: DataFrame, table_path: str,
         touched = sorted(r[0] for r in staged.select(BUCKET).distinct().collect())
         if not touched:
             return
+        for bucket in touched:  # a swap that stopped half-way has left its old rows aside
+            tables.recover(spark, f"{table_path.rstrip('/')}/{BUCKET}={bucket}")
         if tables.exists(spark, table_path):
             current = spark.read.schema(incoming.schema).parquet(table_path) \
                 .where(F.col(BUCKET).isin(*touched))

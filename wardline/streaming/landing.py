@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -36,9 +37,16 @@ def stamp(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                        F.url_decode(F.regexp_extract(path, r"_batch_id=([^/]+)", 1)).alias("_batch_id"))
 
 
-def write_epoch(batch: DataFrame, epoch_id: int, table_root: str) -> None:
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The lasting id of the streaming query whose progress a checkpoint folder keeps."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def write_epoch(batch: DataFrame, epoch_id: int | str, table_root: str) -> None:
     """Write one micro-batch into its own epoch folder.
 
+    Epoch ids must differ between the queries that land into one table.
+
     The rows are written to a hidden staging folder and renamed into place,
     so an epoch folder, once visible, is complete. A micro-batch replayed
     after a failure has the same epoch id and the same input files; finding
@@ -59,7 +67,8 @@ def start_landing(spark: SparkSession, incoming: str, columns: Sequence[str], ta
     """Start landing the files that arrive under ``incoming`` into ``table_root``."""
     stamped = stamp(csv_stream(spark, incoming, columns, max_files_per_trigger), columns)
     writer = (stamped.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, eid: write_epoch(df, eid, table_root)))
+              .foreachBatch(lambda df, eid: write_epoch(
+                  df, f"{query_id(df.sparkSession, checkpoint)}-{eid}", table_root)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="30 seconds")
     return writer.start()
