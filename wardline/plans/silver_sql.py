@@ -2,8 +2,7 @@
 
 Each constant is a list of common table expressions over the raw tables,
 registered as views under their table names. They state the cleaning
-rules independently of the DataFrame code: newest row by ``row_number``
-over a descending sort instead of a struct maximum.
+rules independently of the DataFrame code.
 """
 
 from wardline.sources.raw import SOURCE_COLUMNS
