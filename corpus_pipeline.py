@@ -41,8 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids, and whether these decode to the text again."""
-    vocabulary = bpe.read_vocabulary()
-    tokens = bpe.decode_column(bpe.encode_column(docs, vocabulary), vocabulary, text="decoded")
+    tokens = bpe.round_trip_columns(docs, bpe.read_vocabulary())
     return tokens.select(
         *docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

@@ -22,12 +22,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wardline.llm.batches import in_slices
 
 #: How a byte-level tokenizer splits text into pretokens.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Merged pretokens kept per task, and the longest pretoken worth keeping.
-KEPT_PRETOKENS, KEPT_LENGTH = 400_000, 64
+KEPT_PRETOKENS, KEPT_LENGTH = 200_000, 64
 
 
 def byte_letters() -> dict[int, str]:
@@ -142,6 +145,32 @@ def decode_column(
     return _apply(docs, vocabulary_json, ids, text, "string", pa.string(), _decoded)
 
 
+def round_trip_columns(
+    docs: DataFrame, vocabulary_json: str, text: str = "text", ids: str = "token_ids",
+    decoded: str = "decoded",
+) -> DataFrame:
+    """`docs` with the token ids of `text` and the text that these decode to.
+
+    Both come from one pass, so the ids need not travel to a second Python process. A NULL text
+    has no ids and decodes to an empty text; columns of the same names are replaced.
+    """
+    codec = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
+    kept = [c for c in docs.columns if c not in (ids, decoded)]
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = shared_codec(codec.value)
+        for batch in in_slices(batches):
+            tokens = [bpe.encode(t or "") for t in batch.column(0).to_pylist()]
+            yield pa.record_batch(
+                [*batch.columns[1:], pa.array(tokens, pa.list_(pa.int32())),
+                 pa.array([bpe.decode(t) for t in tokens], pa.string())],
+                names=[*kept, ids, decoded],
+            )
+
+    schema = docs.select(*kept).schema.add(ids, T.ArrayType(T.IntegerType())).add(decoded, "string")
+    return docs.select(F.col(f"`{text}`").alias("__source"), *kept).mapInArrow(converted, schema)
+
+
 def token_digests(docs: DataFrame, vocabulary_json: str) -> DataFrame:
     """Per document: token count and SHA-256 of its ids and of the text decoded from them.
 
@@ -153,7 +182,7 @@ def token_digests(docs: DataFrame, vocabulary_json: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_codec(codec.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc_id, text in zip(
                 batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True
@@ -164,7 +193,7 @@ def token_digests(docs: DataFrame, vocabulary_json: str) -> DataFrame:
                     hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                     hashlib.sha256(bpe.decode(ids).encode()).hexdigest(),
                 ))
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            columns = list(zip(*rows, strict=True))
             yield pa.record_batch(
                 [pa.array(c, t) for c, t in zip(
                     columns, (pa.int64(), pa.int64(), pa.string(), pa.string()), strict=True
@@ -195,7 +224,7 @@ def _apply(docs, vocabulary_json, source, target, spark_type, arrow_type, conver
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_codec(codec.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             made = pa.array([convert(bpe, v) for v in batch.column(0).to_pylist()], arrow_type)
             yield pa.record_batch([*batch.columns[1:], made], names=[*kept, target])
 

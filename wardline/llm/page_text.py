@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.batches import in_slices
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""",
     re.DOTALL)
@@ -170,7 +172,7 @@ def extract_text(pages: DataFrame, source: str = "html", text: str = "text") ->
     schema = pages.select(*kept, F.lit("").alias(text)).schema
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             made = pa.array([visible_text(p) for p in batch.column(0).to_pylist()], pa.string())
             yield pa.record_batch([*batch.columns[1:], made], names=[*kept, text])
 

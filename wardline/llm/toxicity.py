@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.batches import in_slices
+
 #: Labelled texts of each class that training reads at most; the choice is by a hash of the id.
 TRAINING_TEXTS = 3000
 #: Bytes of class-typical words and of background words in a dictionary.
@@ -174,7 +176,7 @@ def score_texts(docs: DataFrame, model: CompressionClassifier, text: str = "text
     kept = [c for c in docs.columns if c != score]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             made = pa.array([sent.value.score(t) for t in batch.column(0).to_pylist()],
                             pa.float64())
             yield pa.record_batch([*batch.columns[1:], made], names=[*kept, score])
