@@ -107,6 +107,33 @@ def test_compaction_skips_missing_table_and_orders_files(spark, workdir):
         assert hi_a < lo_b
 
 
+def test_compaction_fills_every_file_but_the_last(spark, workdir):
+    from wardline.operators import layout
+    from wardline.sources import tables
+    path = f"{workdir}/even"
+    tables.replace(spark.range(0, 200_500).selectExpr("id", "id % 3 as t").repartition(9), path)
+    out = layout.compact(spark, path, "t", max_rows_per_file=10_000, tie_breakers=("id",))
+    sizes = [r["count"] for r in out.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sorted(sizes) == [500] + [10_000] * 20
+
+
+def test_zorder_buckets_follow_the_order_of_values(spark, workdir):
+    from wardline.operators import layout
+    ids = ["AB", "B", "same-long-start-1", "same-long-start-2", None, "A"]
+    rows = [("x", year, i) for year in (9, 10, 2000, None) for i in ids] + [(None, 1, "A")]
+    df = spark.createDataFrame(rows, "state string, year int, id string")
+
+    def order(column):
+        got = layout.value_buckets(df, ["state"], column, 8, f"{workdir}/{column}")
+        return [r[column] for r in got.where("state = 'x'").orderBy("_bucket").collect()]
+
+    assert order("id") == [None, "A", "AB", "B", "same-long-start-1", "same-long-start-2"]
+    assert order("year") == [None, 9, 10, 2000]
+    coded = layout.z_order(df, ["state"], ["year", "id"], [f"{workdir}/a", f"{workdir}/b"])
+    assert sorted(map(str, coded.drop("_z").collect())) == sorted(map(str, df.collect()))
+    assert coded.select("state", "_z").distinct().count() == len(rows)
+
+
 def test_cluster_keys_fall_back():
     from wardline.operators.layout import cluster_keys
     assert cluster_keys(["state", "provider_id", "hospital_id"]) == ["state", "provider_id"]

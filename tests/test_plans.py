@@ -48,3 +48,30 @@ def test_volume_check_reads_only_two_columns(spark, sf001):
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and all("ReadSchema: struct<_ingest_ts:timestamp,_batch_id:string>" in line
                            for line in schemas)
+
+
+@pytest.mark.parametrize("job", [gold.heart_outcomes_in_state, reports.dash_readmission_by_type,
+                                 reports.dash_state_ratings])
+def test_reports_read_only_the_measures_they_show(spark, sf001, job):
+    read = {f"{R.HOSPITAL}.parquet", f"{R.READMISSIONS}.parquet"}
+    assert {path.rsplit("/", 1)[1] for path in job(spark, sf001).inputFiles()} == read
+
+
+def test_null_rate_of_readmissions_reads_no_hospitals(spark, sf001):
+    files = quality_run.dq_null_rate(spark, sf001).inputFiles()
+    assert [path.rsplit("/", 1)[1] for path in files] == [f"{R.READMISSIONS}.parquet"]
+
+
+def test_a_large_state_is_written_by_several_tasks(spark, workdir):
+    from pyspark.sql import functions as F
+    card = spark.range(0, 40_000, 1, 16).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("hospital_id"),
+        F.when(F.col("id") % 10 == 0, "AK").otherwise("CA").alias("state"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        out = gold.write_by_state(card, f"{workdir}/card", card.schema)
+    finally:
+        spark.conf.unset(size)
+    assert out.count() == 40_000
+    assert sum("state=CA" in f for f in out.inputFiles()) > 1

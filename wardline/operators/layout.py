@@ -11,10 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardline.session import staged_dir
 from wardline.sources import tables
 
 
@@ -47,24 +48,51 @@ def clustered_write(df: DataFrame, path: str) -> DataFrame:
     return tables.read(df.sparkSession, path, df.schema)
 
 
+def with_positions(df: DataFrame, keys: Sequence[str], folder: str, position: str = "_position"
+                   ) -> DataFrame:
+    """``df`` with each row's exact place, from 0, in the order of ``keys``.
+
+    Rows are sorted by range and written to the new folder ``folder``; each
+    range then starts where the rows of the ranges before it end. Only those
+    row counts, one per range, meet in one task. The caller removes ``folder``
+    when the result has been used.
+    """
+    spark = df.sparkSession
+    # A monotonically increasing id is the partition's number above 33 bits that count its rows.
+    ordered = clustered(df, keys).withColumn("_at", F.monotonically_increasing_id())
+    schema = ordered.schema
+    ordered.write.parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder).withColumn(
+        "_range", F.shiftright("_at", 33))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n"))
+                          .alias("_start"))
+    place = F.col("_start") + F.col("_at") - F.shiftleft("_range", 33)
+    return rows.join(F.broadcast(starts), "_range").select(*df.columns, place.alias(position))
+
+
 def compact(spark: SparkSession, path: str, order: str, max_rows_per_file: int = 1_000_000,
             tie_breakers: Sequence[str] = ()) -> DataFrame | None:
     """Rewrite a table of many small files into few files ordered by ``order``.
 
-    Uses ``ceil(rows / max_rows_per_file)`` range partitions on ``order``
-    (then ``tie_breakers``), sorted within each, and caps rows per file. A
-    missing table is skipped (returns None); other failures surface and the
-    old files stay readable.
+    Rows are ordered by ``order``, then ``tie_breakers``, and every
+    ``max_rows_per_file`` of them make one file, so there are exactly
+    ``ceil(rows / max_rows_per_file)`` files. A missing table is skipped
+    (returns None); other failures surface and the old files stay readable.
     """
     tables.recover(spark, path)
     if not tables.exists(spark, path):
         return None
     current = tables.read(spark, path)
-    rows = current.count()
-    parts = max(1, math.ceil(rows / max_rows_per_file))
-    keys = [order, *tie_breakers]
-    laid_out = current.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    tables.replace(laid_out, path, max_records_per_file=max_rows_per_file)
+    files = max(1, math.ceil(current.count() / max_rows_per_file))
+    folder = staged_dir(spark, "order")
+    try:
+        placed = with_positions(current, [order, *tie_breakers], folder)
+        file = F.floor(F.col("_position") / max_rows_per_file).cast("int")
+        laid_out = placed.repartitionById(files, file).sortWithinPartitions("_position")
+        tables.replace(laid_out.drop("_position"), path)
+    finally:
+        tables.discard(spark, folder)
     return tables.read(spark, path, current.schema)
 
 
@@ -81,15 +109,29 @@ def data_file_count(spark: SparkSession, path: str) -> int:
 
 # --- Z-order -------------------------------------------------------------------
 
-def ordered_number(c: Column) -> Column:
-    """An order-preserving number for a column: numbers as is, text by its first 7 bytes."""
-    return F.conv(F.hex(F.substring(c.cast("string"), 1, 7)), 16, 10).cast("decimal(20,0)") \
-        .cast("double")
+def value_buckets(df: DataFrame, within: Sequence[str], column: str, bits: int, folder: str
+                  ) -> DataFrame:
+    """Distinct (``within``, ``column``) values of ``df`` with a bucket that rises with the value.
+
+    The values of each group of ``within`` fall into ``2**bits`` buckets of
+    equal size by their place in the column's own order, whatever its type
+    and however long its values; NULL comes first.
+    """
+    values = with_positions(df.select(*within, column).distinct(), [*within, column], folder)
+    groups = values.groupBy(*within).agg(F.min("_position").alias("_first"),
+                                         F.count(F.lit(1)).alias("_n"))
+    placed = _join_null_safe(values, groups, within)
+    share = (F.col("_position") - F.col("_first")) * 2 ** bits / F.col("_n")
+    return placed.select(*within, column, F.floor(share).alias("_bucket"))
 
 
-def _bucket(value: Column, bounds: Column) -> Column:
-    """Number of boundaries at or below ``value``: a bucket index in 0..len(bounds)."""
-    return F.aggregate(bounds, F.lit(0), lambda acc, b: acc + F.when(value >= b, 1).otherwise(0))
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL; the keys appear once."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(renamed, on).drop(*[f"_right_{k}" for k in keys])
 
 
 def interleave_bits(a: Column, b: Column, bits: int) -> Column:
@@ -102,40 +144,36 @@ def interleave_bits(a: Column, b: Column, bits: int) -> Column:
     return code
 
 
-def z_order(df: DataFrame, within: Sequence[str], columns: Sequence[str], bits: int = 8
-            ) -> DataFrame:
+def z_order(df: DataFrame, within: Sequence[str], columns: Sequence[str],
+            folders: Sequence[str], bits: int = 8) -> DataFrame:
     """Add ``_z``: a Z-order code over two columns, per group of ``within``.
 
-    Each column is mapped to an order-preserving number and cut into
-    ``2**bits`` buckets at approximate quantiles computed per group (one
-    aggregate, pre-combined per partition); the bucket indexes are
-    bit-interleaved. Sorting by (within, _z) keeps rows close in both
-    columns together.
+    The bits of the two columns' buckets (:func:`value_buckets`) are
+    interleaved. Sorting by (within, _z) keeps rows close in both columns
+    together. ``folders`` are two new folders for the ordered values.
     """
-    a, b = columns
-    probs = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    numbered = df.withColumn("_za", ordered_number(F.col(a))).withColumn("_zb", ordered_number(F.col(b)))
-    bounds = numbered.groupBy(*[F.col(w).alias(f"_g_{w}") for w in within]).agg(
-        F.percentile_approx("_za", probs, 10_000).alias("_ba"),
-        F.percentile_approx("_zb", probs, 10_000).alias("_bb"))
-    cond = F.lit(True)
-    for w in within:
-        cond = cond & F.col(w).eqNullSafe(F.col(f"_g_{w}"))
-    joined = numbered.join(bounds, cond, "left")
-    ia = F.coalesce(_bucket(F.col("_za"), F.col("_ba")), F.lit(0))
-    ib = F.coalesce(_bucket(F.col("_zb"), F.col("_bb")), F.lit(0))
-    return joined.select(*df.columns, interleave_bits(ia, ib, bits).alias("_z"))
+    coded = df
+    for name, column, folder in zip(("_za", "_zb"), columns, folders, strict=True):
+        buckets = value_buckets(df, within, column, bits, folder)
+        coded = _join_null_safe(coded, buckets.withColumnRenamed("_bucket", name),
+                                [*within, column])
+    return coded.select(*df.columns, interleave_bits(F.col("_za"), F.col("_zb"), bits).alias("_z"))
 
 
 def zorder_rewrite(spark: SparkSession, path: str, partition_by: str, columns: Sequence[str],
                    schema: T.StructType, max_rows_per_file: int = 1_000_000) -> DataFrame:
     """Rewrite a table partitioned by ``partition_by`` co-located on ``columns`` (Z-order)."""
     current = tables.read(spark, path, schema)
-    coded = z_order(current, [partition_by], columns)
-    laid_out = (coded.repartitionByRange(partition_by, "_z")
-                .sortWithinPartitions(partition_by, "_z").drop("_z"))
-    tables.replace(laid_out, path, partition_by=[partition_by],
-                   max_records_per_file=max_rows_per_file)
+    folders = [staged_dir(spark, "order") for _ in columns]
+    try:
+        coded = z_order(current, [partition_by], columns, folders)
+        laid_out = (coded.repartitionByRange(partition_by, "_z")
+                    .sortWithinPartitions(partition_by, "_z").drop("_z"))
+        tables.replace(laid_out, path, partition_by=[partition_by],
+                       max_records_per_file=max_rows_per_file)
+    finally:
+        for folder in folders:
+            tables.discard(spark, folder)
     return tables.read(spark, path, schema).select(*schema.fieldNames())
 
 

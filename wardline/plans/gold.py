@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +56,16 @@ PERCENTILE_FIELDS = [
 BENCHMARKS_SCHEMA = T.StructType(SCORECARD_SCHEMA.fields + PERCENTILE_FIELDS)
 
 
-def _ids(table: str) -> list[str]:
-    return [m[2] for m in MEASURES if m[1] == table]
+def _ids(table: str, columns: Sequence[str] = MEASURE_COLUMNS) -> list[str]:
+    return [m[2] for m in MEASURES if m[1] == table and m[0] in columns]
+
 
+def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame,
+                   columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+    """Long-to-wide input: per curated measure row, its value in its scorecard column.
 
-def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame) -> DataFrame:
-    """Long-to-wide input: per curated measure row, its value in its scorecard column."""
+    Tables that hold none of the measures in ``columns`` are not read.
+    """
     parts = {
         R.READMISSIONS: readm,
         R.PATIENT_SURVEY: experience.withColumnRenamed("hcahps_measure_id", "measure_id"),
@@ -67,9 +73,11 @@ def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame) ->
     }
     frames = []
     for table, df in parts.items():
-        ids = _ids(table)
+        ids = _ids(table, columns)
+        if not ids:
+            continue
         cols = [F.when(F.col("measure_id") == mid, F.col(value)).alias(col)
-                for col, t, mid, value, _, _ in MEASURES if t == table]
+                for col, t, mid, value, _, _ in MEASURES if t == table and col in columns]
         frames.append(df.where(F.col("measure_id").isin(*ids)).select("hospital_id", *cols))
     out = frames[0]
     for f in frames[1:]:
@@ -77,10 +85,12 @@ def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame) ->
     return out
 
 
-def pivot_measures(values: DataFrame) -> DataFrame:
+def pivot_measures(values: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """One row per hospital: each measure's mean over its rows, rounded half up."""
     aggs = []
     for col, _, _, _, p, s in MEASURES:
+        if col not in columns:
+            continue
         if p == 0:
             mean = F.try_divide(F.sum(col), F.count(col))
             aggs.append(F.round(mean, 0).try_cast("int").alias(col))
@@ -90,25 +100,27 @@ def pivot_measures(values: DataFrame) -> DataFrame:
 
 
 def scorecard_of(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
-                 care: DataFrame, built_at: Column | None = None) -> DataFrame:
-    """One row per curated hospital with identity, rating and the eight measures.
+                 care: DataFrame, built_at: Column | None = None,
+                 columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+    """One row per curated hospital with identity, rating and the measures in ``columns``.
 
     The three measure tables are unioned into one narrow frame and pivoted
     by a single aggregate on hospital_id (pre-combined per partition), then
     left-joined to the hospitals once.
     """
     gold_ts = built_at if built_at is not None else S.build_time()
-    measures = pivot_measures(measure_values(readm, experience, care))
+    measures = pivot_measures(measure_values(readm, experience, care, columns), columns)
     return hospitals.join(measures, "hospital_id", "left").select(
         "hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
         F.year(utc_date("_ingest_ts")).alias("year"),
-        *MEASURE_COLUMNS,
+        *[c for c in MEASURE_COLUMNS if c in columns],
         gold_ts.alias("_gold_ts"),
         F.col("_batch_id").alias("_source_batch_id"),
     )
 
 
-def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataFrame:
+def build_scorecard(curated: S.Curated, built_at: Column | None = None,
+                    columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """The scorecard straight from raw tables.
 
     Only the measure ids the scorecard uses are typed; the filter runs
@@ -116,10 +128,11 @@ def build_scorecard(curated: S.Curated, built_at: Column | None = None) -> DataF
     every measure key. States are not needed, so the state join is skipped.
     """
     b = curated.built_at
-    readm = S.type_readmissions(curated.raw(R.READMISSIONS), b, _ids(R.READMISSIONS))
-    experience = S.type_patient_experience(curated.raw(R.PATIENT_SURVEY), b, _ids(R.PATIENT_SURVEY))
-    care = S.type_care(curated.raw(R.TIMELY_CARE), b, _ids(R.TIMELY_CARE))
-    return scorecard_of(curated.hospitals, readm, experience, care, built_at)
+    readm = S.type_readmissions(curated.raw(R.READMISSIONS), b, _ids(R.READMISSIONS, columns))
+    experience = S.type_patient_experience(curated.raw(R.PATIENT_SURVEY), b,
+                                           _ids(R.PATIENT_SURVEY, columns))
+    care = S.type_care(curated.raw(R.TIMELY_CARE), b, _ids(R.TIMELY_CARE, columns))
+    return scorecard_of(curated.hospitals, readm, experience, care, built_at, columns)
 
 
 def build_benchmarks(scorecard: DataFrame, group=PEER_GROUP) -> DataFrame:
@@ -146,9 +159,10 @@ def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scorecard computed from the raw tables of ``source_dir`` (not written)."""
-    return build_scorecard(S.Curated(spark, source_dir))
+def scorecard(spark: SparkSession, source_dir: str, columns: Sequence[str] = MEASURE_COLUMNS
+              ) -> DataFrame:
+    """The scorecard, with the measures in ``columns``, computed from the raw tables."""
+    return build_scorecard(S.Curated(spark, source_dir), columns=columns)
 
 
 def benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,10 +178,11 @@ ROWS_PER_FILE = 1_000_000
 def write_by_state(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Replace the table at ``path`` (data and schema), partitioned by state.
 
-    Rows are shuffled by state first, so each state folder gets one file
-    (split at ``ROWS_PER_FILE`` rows) instead of one per writing task.
+    Rows are gathered by state first, so a state folder gets one file
+    instead of one per writing task; adaptive execution spreads a state that
+    is too large for one task over several.
     """
-    tables.replace(df.repartition("state"), path, partition_by=["state"],
+    tables.replace(df.hint("rebalance", "state"), path, partition_by=["state"],
                    max_records_per_file=ROWS_PER_FILE)
     return tables.read(df.sparkSession, path, schema).select(*schema.fieldNames())
 
@@ -313,7 +328,8 @@ def heart_outcomes(card: DataFrame, state: str = "VA") -> DataFrame:
 
 
 def heart_outcomes_in_state(spark: SparkSession, source_dir: str, state: str = "VA") -> DataFrame:
-    return heart_outcomes(scorecard(spark, source_dir), state)
+    card = scorecard(spark, source_dir, ["excess_readmission_ratio_heart_attack"])
+    return heart_outcomes(card, state)
 
 
 def trend_summary(trend_rows: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of missing readmission rates in the curated readmission table, limit 15%."""
-    readm = S.Curated(spark, source_dir).readmissions()
+    readm = S.type_readmissions(R.read_raw(spark, source_dir, R.READMISSIONS), S.build_time())
     return Q.column_checks(readm, S.SILVER_READMISSION,
                            [Q.NullRate("predicted_readmission_rate", 0.15)])
 

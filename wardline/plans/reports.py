@@ -61,7 +61,7 @@ def state_ratings(card: DataFrame) -> DataFrame:
 
 def dash_state_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per state: rated hospitals, average rating, average readmission percentage."""
-    return state_ratings(G.scorecard(spark, source_dir))
+    return state_ratings(G.scorecard(spark, source_dir, ["readmission_rate_overall"]))
 
 
 def _peer_rows(bench: DataFrame, ascending: bool, n: int = 10, min_group: int = 10) -> DataFrame:
@@ -113,7 +113,7 @@ def readmission_by_type(card: DataFrame) -> DataFrame:
 
 def dash_readmission_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average overall readmission percentage by hospital type, highest first."""
-    return readmission_by_type(G.scorecard(spark, source_dir))
+    return readmission_by_type(G.scorecard(spark, source_dir, ["readmission_rate_overall"]))
 
 
 def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
@@ -130,8 +130,11 @@ def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
 
 
 def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX") -> DataFrame:
-    """One state's hospitals with rating, readmission, experience and peer percentile."""
-    card = G.materialized(G.scorecard(spark, source_dir))
+    """One state's hospitals with rating, readmission, experience and peer percentile.
+
+    Peer groups lie within a state, so only that state's hospitals are ranked.
+    """
+    card = G.materialized(G.scorecard(spark, source_dir).where(F.col("state") == F.lit(state)))
     return state_lookup(card, G.build_benchmarks(card), state)
 
 
