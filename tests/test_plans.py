@@ -30,11 +30,14 @@ def test_snapshot_pushes_time_filter_into_scan(spark, sf001):
 def test_dashboard_lookup_prunes_state_partitions(spark, sf001, workdir):
     gold.gold_scorecard_build(spark, sf001, workdir)
     gold.gold_peer_benchmarks_build(spark, sf001, workdir)
-    df = reports.state_lookup_from_tables(spark, workdir, "TX")
+    df = reports.dash_state_lookup(spark, sf001, "TX", workdir)
     plan = executed(df)
     assert plan.count("PartitionFilters: [isnotnull(state") >= 2
-    want = reports.dash_state_lookup(spark, sf001, "TX").drop("peer_pctile").collect()
-    assert df.drop("peer_pctile").collect() == want
+    assert df.collect() == reports.dash_state_lookup(spark, sf001, "TX").collect()
+    for job in (reports.dash_state_ratings, reports.dash_top_peers, reports.dash_hospital_count):
+        stored = job(spark, sf001, workdir)
+        assert all(workdir in path for path in stored.inputFiles())
+        assert stored.collect() == job(spark, sf001).collect()
 
 
 def test_newest_row_limits_before_the_shuffle(spark, sf001):

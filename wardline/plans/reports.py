@@ -9,6 +9,7 @@ Every limited query breaks ties on a unique key, so results are stable.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from wardline.functions.columns import plain_number, utc_date
 from wardline.plans import gold as G
 from wardline.plans import silver as S
 from wardline.sources import raw as R
+from wardline.sources import tables
 
 
 def half_up(numerator: Column, denominator: Column, scale: int) -> Column:
@@ -31,23 +33,51 @@ def mean_half_up(c: Column, scale: int, factor: int = 1) -> Column:
 
 
 # --- scorecard tiles ---------------------------------------------------------
+#
+# With a ``warehouse``, these jobs read its written gold tables; without one they compute the
+# same rows from the raw tables.
+
+def read_gold(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """The written scorecard and peer benchmarks of a warehouse.
+
+    Every dashboard function below takes these as its input; filters on
+    state prune the state partitions of both tables.
+    """
+    card = tables.read(spark, f"{warehouse}/{G.GOLD_SCORECARD}", G.SCORECARD_SCHEMA)
+    bench = tables.read(spark, f"{warehouse}/{G.GOLD_BENCHMARKS}", G.BENCHMARKS_SCHEMA)
+    return (card.select(*G.SCORECARD_SCHEMA.fieldNames()),
+            bench.select(*G.BENCHMARKS_SCHEMA.fieldNames()))
+
+
+def _scorecard(spark: SparkSession, source_dir: str, warehouse: str | None,
+               columns: Sequence[str] = G.MEASURE_COLUMNS) -> DataFrame:
+    if warehouse:
+        return read_gold(spark, warehouse)[0]
+    return G.scorecard(spark, source_dir, columns)
+
+
+def _benchmarks(spark: SparkSession, source_dir: str, warehouse: str | None) -> DataFrame:
+    return read_gold(spark, warehouse)[1] if warehouse else G.benchmarks(spark, source_dir)
+
 
 def hospital_count(card: DataFrame) -> DataFrame:
     return card.agg(F.count_distinct("hospital_id").alias("hospitals_tracked"))
 
 
-def dash_hospital_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_hospital_count(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                        ) -> DataFrame:
     """Number of distinct hospitals in the scorecard."""
-    return hospital_count(G.scorecard(spark, source_dir))
+    return hospital_count(_scorecard(spark, source_dir, warehouse))
 
 
 def average_rating(card: DataFrame) -> DataFrame:
     return card.agg(mean_half_up(F.col("overall_rating"), 2).alias("avg_overall_rating"))
 
 
-def dash_average_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_average_rating(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                        ) -> DataFrame:
     """Mean rating of rated hospitals, two decimals."""
-    return average_rating(G.scorecard(spark, source_dir))
+    return average_rating(_scorecard(spark, source_dir, warehouse))
 
 
 def state_ratings(card: DataFrame) -> DataFrame:
@@ -59,9 +89,10 @@ def state_ratings(card: DataFrame) -> DataFrame:
         .orderBy(F.desc("n_hospitals"), F.asc("state")))
 
 
-def dash_state_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_state_ratings(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                       ) -> DataFrame:
     """Per state: rated hospitals, average rating, average readmission percentage."""
-    return state_ratings(G.scorecard(spark, source_dir, ["readmission_rate_overall"]))
+    return state_ratings(_scorecard(spark, source_dir, warehouse, ["readmission_rate_overall"]))
 
 
 def _peer_rows(bench: DataFrame, ascending: bool, n: int = 10, min_group: int = 10) -> DataFrame:
@@ -81,14 +112,16 @@ def bottom_peers(bench: DataFrame) -> DataFrame:
     return _peer_rows(bench, ascending=True)
 
 
-def dash_top_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_top_peers(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                   ) -> DataFrame:
     """Ten highest rating percentiles among peer groups of at least ten."""
-    return top_peers(G.benchmarks(spark, source_dir))
+    return top_peers(_benchmarks(spark, source_dir, warehouse))
 
 
-def dash_bottom_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_bottom_peers(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                      ) -> DataFrame:
     """Ten lowest rating percentiles among peer groups of at least ten."""
-    return bottom_peers(G.benchmarks(spark, source_dir))
+    return bottom_peers(_benchmarks(spark, source_dir, warehouse))
 
 
 def percentile_histogram(bench: DataFrame, width: int = 5) -> DataFrame:
@@ -98,9 +131,10 @@ def percentile_histogram(bench: DataFrame, width: int = 5) -> DataFrame:
             .orderBy(F.asc_nulls_first("pctile_band")))
 
 
-def dash_percentile_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_percentile_histogram(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                              ) -> DataFrame:
     """Rating percentiles in bands of five points."""
-    return percentile_histogram(G.benchmarks(spark, source_dir))
+    return percentile_histogram(_benchmarks(spark, source_dir, warehouse))
 
 
 def readmission_by_type(card: DataFrame) -> DataFrame:
@@ -111,9 +145,11 @@ def readmission_by_type(card: DataFrame) -> DataFrame:
         .orderBy(F.desc_nulls_last("avg_readmission_pct"), F.asc("hospital_type")))
 
 
-def dash_readmission_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def dash_readmission_by_type(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                             ) -> DataFrame:
     """Average overall readmission percentage by hospital type, highest first."""
-    return readmission_by_type(G.scorecard(spark, source_dir, ["readmission_rate_overall"]))
+    card = _scorecard(spark, source_dir, warehouse, ["readmission_rate_overall"])
+    return readmission_by_type(card)
 
 
 def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
@@ -129,33 +165,20 @@ def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
                     F.round("overall_rating_pctile", 1).alias("peer_pctile")))
 
 
-def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX") -> DataFrame:
+def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX",
+                      warehouse: str | None = None) -> DataFrame:
     """One state's hospitals with rating, readmission, experience and peer percentile.
 
     Peer groups lie within a state, so only that state's hospitals are ranked.
     """
-    card = G.materialized(G.scorecard(spark, source_dir).where(F.col("state") == F.lit(state)))
+    in_state = F.col("state") == F.lit(state)
+    if warehouse:
+        card, bench = read_gold(spark, warehouse)
+        return state_lookup(card, bench.where(in_state), state)
+    card = G.materialized(G.scorecard(spark, source_dir).where(in_state))
     return state_lookup(card, G.build_benchmarks(card), state)
 
 
-def read_gold(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
-    """The written scorecard and peer benchmarks of a warehouse, for dashboards.
-
-    Every dashboard function above takes these as its input; filters on
-    state prune the state partitions of both tables.
-    """
-    from wardline.sources import tables
-    card = tables.read(spark, f"{warehouse}/{G.GOLD_SCORECARD}", G.SCORECARD_SCHEMA)
-    bench = tables.read(spark, f"{warehouse}/{G.GOLD_BENCHMARKS}", G.BENCHMARKS_SCHEMA)
-    return card.select(*G.SCORECARD_SCHEMA.fieldNames()), bench.select(*G.BENCHMARKS_SCHEMA.fieldNames())
-
-
-def state_lookup_from_tables(spark: SparkSession, warehouse: str, state: str = "TX") -> DataFrame:
-    """The state lookup read from written gold tables; the state filter prunes partitions."""
-    card, bench = read_gold(spark, warehouse)
-    return state_lookup(card, bench.where(F.col("state") == F.lit(state)), state)
-
-
 def gold_freshness(card: DataFrame, as_of: dt.datetime | None = None, stale_days: int = 30
                    ) -> DataFrame:
     moment = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
@@ -165,9 +188,10 @@ def gold_freshness(card: DataFrame, as_of: dt.datetime | None = None, stale_days
 
 
 def dash_gold_freshness(spark: SparkSession, source_dir: str,
-                        as_of: dt.datetime | None = None) -> DataFrame:
+                        as_of: dt.datetime | None = None, warehouse: str | None = None
+                        ) -> DataFrame:
     """Calendar days since the newest scorecard build; stale beyond 30."""
-    return gold_freshness(G.scorecard(spark, source_dir), as_of)
+    return gold_freshness(_scorecard(spark, source_dir, warehouse), as_of)
 
 
 # --- summaries ---------------------------------------------------------------
