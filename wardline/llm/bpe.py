@@ -5,8 +5,9 @@ linked list; a priority queue holds the adjacent pairs by merge rank and positio
 lowest rank joins a pair and queues its two new neighbours; entries whose symbols have changed
 since they were queued are stale and skipped. Decoding concatenates vocabulary strings.
 
-Equal pretokens are merged once per task and kept in a table that is emptied when full, so
-memory stays bounded while results do not depend on it.
+Merged pretokens are kept for the texts that follow, in a table that replaces the one before it when
+full; words still in use move over. A table holds no more than its limit or the distinct pretokens
+of one text, and results do not depend on it.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import heapq
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -29,7 +31,7 @@ from wardline.llm.batches import in_slices
 #: How a byte-level tokenizer splits text into pretokens.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Merged pretokens kept per task, and the longest pretoken worth keeping.
+#: Merged pretokens in a table, and the longest pretoken worth keeping.
 KEPT_PRETOKENS, KEPT_LENGTH = 200_000, 64
 
 
@@ -51,10 +53,9 @@ class BytePairCodec:
         letters = byte_letters()
         byte_of = {letter: b for b, letter in letters.items()}
         vocab = spec["model"]["vocab"]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        self.merges = {
-            (vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)
-        }
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [vocab[a + b] for a, b in pairs]
         self.byte_ids = [vocab[letters[b]] for b in range(256)]
         self.strings = {i: bytes(byte_of[c] for c in token) for token, i in vocab.items()}
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
@@ -65,37 +66,36 @@ class BytePairCodec:
             if self.added else None
         )
         self.pretokens = regex.compile(PRETOKENS)
-        self.kept: dict[str, list[int]] = {}
+        self.kept: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+        self.id_texts = {i: str(i) for i in self.strings}
 
-    def merge(self, data: bytes) -> list[int]:
+    def merge(self, data: bytes) -> tuple[int, ...]:
         """Token ids of one pretoken."""
+        ranks, joined = self.ranks, self.joined
         symbols: list[int | None] = [self.byte_ids[b] for b in data]
         count = len(symbols)
         before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < count:
-                found = self.merges.get((symbols[left], symbols[right]))
-                if found:
-                    heapq.heappush(queue, (found[0], left, right, found[1]))
-
-        for i in range(count - 1):
-            offer(i, i + 1)
+        # The rank of each symbol with the one after it; a queue entry is rank * count + position.
+        pair_ranks = [*map(ranks.get, zip(symbols, symbols[1:])), None]
+        queue = [rank * count + i for i, rank in enumerate(pair_ranks) if rank is not None]
+        heapq.heapify(queue)
         while queue:
-            rank, left, right, joined = heapq.heappop(queue)
-            if after[left] != right or self.merges.get(
-                (symbols[left], symbols[right]), (None,)
-            )[0] != rank:
+            rank, left = divmod(heapq.heappop(queue), count)
+            if pair_ranks[left] != rank:
                 continue  # stale: one of the two symbols has been merged since
-            symbols[left], symbols[right] = joined, None
+            right = after[left]
+            symbols[left], symbols[right], pair_ranks[right] = joined[rank], None, None
             after[left] = after[right]
             if after[left] < count:
                 before[after[left]] = left
-            after[right] = -1
-            offer(before[left], left)
-            offer(left, after[left])
-        return [s for s in symbols if s is not None]
+            for i in (before[left], left):
+                if i >= 0:
+                    follower = symbols[after[i]] if after[i] < count else None
+                    pair_ranks[i] = rank = ranks.get((symbols[i], follower))
+                    if rank is not None:
+                        heapq.heappush(queue, rank * count + i)
+        return tuple(s for s in symbols if s is not None)
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
@@ -103,16 +103,22 @@ class BytePairCodec:
         for part in parts:
             if part in self.added:
                 ids.append(self.added[part])
-                continue
-            for word in self.pretokens.findall(part):
-                found = self.kept.get(word)
-                if found is None:
-                    found = self.merge(word.encode())
-                    if len(word) <= KEPT_LENGTH:
-                        if len(self.kept) >= KEPT_PRETOKENS:
-                            self.kept.clear()
-                        self.kept[word] = found
-                ids += found
+            else:
+                ids += self.encode_pretokens(self.pretokens.findall(part))
+        return ids
+
+    def encode_pretokens(self, words: list[str]) -> list[int]:
+        """Token ids of consecutive pretokens; each distinct one is merged at most once."""
+        new = set(words).difference(self.kept)
+        if len(self.kept) + len(new) > KEPT_PRETOKENS:
+            self.older, self.kept = self.kept, {}
+            new = set(words)
+        for word in new:
+            self.kept[word] = self.older.get(word) or self.merge(word.encode())
+        ids = list(itertools.chain.from_iterable(map(self.kept.__getitem__, words)))
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del self.kept[word]
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -190,7 +196,7 @@ def token_digests(docs: DataFrame, vocabulary_json: str) -> DataFrame:
                 ids = bpe.encode(text or "")
                 rows.append((
                     doc_id, len(ids),
-                    hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                    hashlib.sha256(",".join(map(bpe.id_texts.__getitem__, ids)).encode()).hexdigest(),
                     hashlib.sha256(bpe.decode(ids).encode()).hexdigest(),
                 ))
             columns = list(zip(*rows, strict=True))
