@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are trained from labelled texts. Both end in the same background, the
-words common to all texts; before it stand the words that are typical of toxic texts in one and
-of ordinary texts in the other. A window of text that compresses better with the toxic
+words common to all texts; before it stand the words and beginnings of words that are typical of
+toxic texts in one and of ordinary texts in the other. A window of text that compresses better with the toxic
 dictionary than with the ordinary one is evidence, and because the background lies at equal
 distances in both, it cancels out. Thresholds on a document's evidence are calibrated on
 labelled texts that took no part in training the dictionaries.
@@ -28,6 +28,8 @@ from wardline.llm.batches import in_slices
 TRAINING_TEXTS = 3000
 #: Bytes of class-typical words and of background words in a dictionary.
 TYPICAL_BYTES, BACKGROUND_BYTES = 512, 3584
+#: Bytes of the beginnings of words that are looked at besides whole words.
+LEAST_BEGINNING, MOST_BEGINNING = 4, 12
 #: Length of a window and the distance to the next; the overlap keeps words whole in one of them.
 #: From 64 bytes on zstandard may entropy-code the literals, which would drown the difference.
 WINDOW, STEP = 60, 44
@@ -42,8 +44,8 @@ class CompressionClassifier:
 
     def __init__(self, toxic: bytes, ordinary: bytes):
         self.contents = (toxic, ordinary)
-        self.cuts: list[float] = []
-        self.scores: list[float] = [0.5]
+        #: Cuts and scores for texts without and with many accented letters.
+        self.levels: list[tuple[list[float], list[float]]] = [([], [0.5])] * 2
         self._open()
 
     def _open(self) -> None:
@@ -85,33 +87,24 @@ class CompressionClassifier:
     def calibrate(self, toxic: Iterable[str], ordinary: Iterable[str], prior: float) -> None:
         """Set thresholds on the evidence and the score between each two of them.
 
-        Pools adjacent levels of evidence until the share of toxic texts rises with it. `prior`
-        is the share of toxic texts among all, which the two samples need not keep.
+        `prior` is the share of toxic texts among all, which the two samples need not keep.
+        Languages with accented letters have thresholds of their own: there a marker may be a
+        beginning that ordinary words share now and then, while one insult says much.
         """
-        n = (max(1, len(ordinary := list(ordinary))), max(1, len(toxic := list(toxic))))
-        weight = ((1 - prior) / n[0], prior / n[1])
-        levels: dict[float, list[float]] = {}
-        for label, texts in enumerate((ordinary, toxic)):
-            for text in texts:
-                level = levels.setdefault(int(self.evidence(text) * 8) / 8, [0.0, 0.0])
-                level[label] += weight[label]
-        pools: list[tuple[float, float, float]] = []
-        for cut, (clean, bad) in sorted(levels.items()):
-            pools.append((cut, clean, bad))
-            while len(pools) > 1 and _share(pools[-2]) >= _share(pools[-1]):
-                _, clean, bad = pools.pop()
-                cut, c, b = pools.pop()
-                pools.append((cut, clean + c, bad + b))
-        smooth = min(weight)
-        self.cuts = [p[0] for p in pools[1:]]
-        self.scores = [
-            (bad + smooth * prior) / (clean + bad + smooth) for _, clean, bad in pools
-        ] or [prior]
+        samples = (list(ordinary), list(toxic))
+        weight = ((1 - prior) / max(1, len(samples[0])), prior / max(1, len(samples[1])))
+        found = [[(self.evidence(t), is_accented(t)) for t in texts] for texts in samples]
+        for group in (False, True):
+            own = [[e for e, accented in part if accented == group] for part in found]
+            if not all(own):
+                own = [[e for e, _ in part] for part in found]
+            self.levels[group] = _levels(own, weight, prior)
 
     def score(self, text: str | None) -> float:
         """Rises with the evidence, strictly; the share of toxic texts at its level, nearly."""
         evidence = self.evidence(text)
-        share = self.scores[bisect_right(self.cuts, evidence)]
+        cuts, scores = self.levels[is_accented(text or "")]
+        share = scores[bisect_right(cuts, evidence)]
         return min(1.0, 0.999 * share + 0.001 * (1 - math.exp(-evidence / 20)))
 
 
@@ -127,12 +120,13 @@ def train(toxic: list[str], ordinary: list[str], prior: float | None = None
     parts = [([t for i, t in enumerate(texts) if i % 3], texts[::3]) for texts in (toxic, ordinary)]
     counts = [Counter(w for t in use for w in {*WORD.findall(t.encode().lower())})
               for use, _ in parts]
+    begun = [_beginnings(use) for use, _ in parts]
     sizes = [max(1, len(use)) for use, _ in parts]
     common = sorted(counts[0].keys() & counts[1].keys(),
                     key=lambda w: (-min(counts[0][w] / sizes[0], counts[1][w] / sizes[1]), w))
     background = _join(common, BACKGROUND_BYTES)
     contents = [
-        _join(_typical(counts[i], sizes[i], counts[1 - i], sizes[1 - i]), TYPICAL_BYTES)
+        _join(_typical(begun[i], sizes[i], begun[1 - i], sizes[1 - i]), TYPICAL_BYTES)
         .rjust(TYPICAL_BYTES) + background
         for i in (0, 1)
     ]
@@ -140,7 +134,7 @@ def train(toxic: list[str], ordinary: list[str], prior: float | None = None
     if toxic and ordinary:
         model.calibrate(parts[0][1], parts[1][1], prior)
     else:
-        model.scores = [0.0]
+        model.levels = [([], [0.0])] * 2
     return model
 
 
@@ -210,24 +204,97 @@ def crc_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 3 == 1
 
 
+def is_accented(text: str) -> bool:
+    """Whether at least one letter of a hundred lies outside ASCII."""
+    return 100 * (len(text.encode()) - len(text)) >= max(1, len(text))
+
+
+def _levels(evidence: list[list[float]], weight: tuple[float, float], prior: float
+            ) -> tuple[list[float], list[float]]:
+    """Cuts and scores from the evidence of ordinary and of toxic texts.
+
+    Pools adjacent levels of evidence until the share of toxic texts rises with it.
+    """
+    levels: dict[float, list[float]] = {}
+    for label, values in enumerate(evidence):
+        for value in values:
+            levels.setdefault(int(value * 8) / 8, [0.0, 0.0])[label] += weight[label]
+    pools: list[tuple[float, float, float]] = []
+    for cut, (clean, bad) in sorted(levels.items()):
+        pools.append((cut, clean, bad))
+        while len(pools) > 1 and _share(pools[-2]) >= _share(pools[-1]):
+            _, clean, bad = pools.pop()
+            cut, c, b = pools.pop()
+            pools.append((cut, clean + c, bad + b))
+    smooth = min(weight)
+    return [p[0] for p in pools[1:]], [
+        (bad + smooth * prior) / (clean + bad + smooth) for _, clean, bad in pools] or [prior]
+
+
 def _share(pool: tuple[float, float, float]) -> float:
     return pool[2] / (pool[1] + pool[2])
 
 
-def _typical(own: Counter, n_own: int, other: Counter, n_other: int) -> list[bytes]:
-    """Words that tell a class from the other, best first.
+def _beginnings(texts: list[str]) -> tuple[Counter, Counter]:
+    """How many texts hold each word or longer beginning of a word, and how often all do.
 
-    They are met in one text of a hundred and several times as often as in the other class, and
-    each says at least a quarter of what the best one says; that leaves out the chance
-    vocabulary of a few copied texts.
+    A word counts only with neighbours that it did not have before, so that copies of a text do
+    not make its vocabulary look common.
+    """
+    holders: Counter = Counter()
+    uses: Counter = Counter()
+    seen: set[int] = set()
+    for text in texts:
+        words = [b"", b"", *WORD.findall(text.encode().lower()), b"", b""]
+        own: Counter = Counter()
+        for i in range(2, len(words) - 2):
+            around = hash(tuple(words[i - 2:i + 3]))
+            if around not in seen:
+                seen.add(around)
+                own[words[i]] += 1
+        begun: Counter = Counter()
+        for word, count in own.items():
+            for n in {len(word), *range(LEAST_BEGINNING, min(len(word), MOST_BEGINNING) + 1)}:
+                begun[word[:n]] += count
+        holders.update(begun.keys())
+        uses.update(begun)
+    return holders, uses
+
+
+def _typical(own: tuple[Counter, Counter], n_own: int, other: tuple[Counter, Counter],
+             n_other: int) -> list[bytes]:
+    """Words and beginnings of words that tell a class from the other, best first.
+
+    Several times as many texts hold them as in the other class, and more than chance would
+    bring about for any of the words that are looked at. How common they are does not matter
+    otherwise, so the words of a language that few texts use have their place. Of the forms
+    that begin alike only the best is taken.
     """
+    (holders, uses), (others, other_uses) = own, other
+    least = math.log(100 * max(1, len(holders)))
     gain = {}
-    for word, count in own.items():
-        ratio = (count / n_own) / ((other[word] + 1) / n_other)
-        if count >= max(3, n_own / 100) and ratio >= 4:
-            gain[word] = count * math.log(ratio)
-    enough = max(gain.values(), default=0) / 4
-    return sorted((w for w in gain if gain[w] >= enough), key=lambda w: (-gain[w], w))
+    for word, count in holders.items():
+        if count / n_own >= 4 * others[word] / n_other and _surprise(
+                count, n_own, others[word], n_other) >= least:
+            gain[word] = uses[word] * math.log(
+                uses[word] / n_own / ((other_uses[word] + 1) / n_other))
+    chosen: list[bytes] = []
+    for word in sorted(gain, key=lambda w: (-gain[w], -len(w), w)):
+        if not any(word.startswith(c) or c.startswith(word) for c in chosen):
+            chosen.append(word)
+    return chosen
+
+
+def _surprise(count: int, n: int, other: int, n_other: int) -> float:
+    """Log-likelihood ratio of two shares against one share for both; chance exceeds x with
+    a probability of about exp(-x)."""
+    def fit(k: int, size: int, share: float) -> float:
+        return (k * math.log(share) if k else 0.0) + (
+            (size - k) * math.log(1 - share) if k < size else 0.0)
+
+    both = (count + other) / (n + n_other)
+    return (fit(count, n, count / n) + fit(other, n_other, other / n_other)
+            - fit(count, n, both) - fit(other, n_other, both))
 
 
 def _join(words: list[bytes], size: int) -> bytes:
