@@ -14,6 +14,10 @@ from wardline.llm import bpe, decontamination, line_runs, near_copies, toxicity
 from wardline.session import staged_dir
 
 
+#: Documents that have this percentage of their passages in common count as near copies.
+NEAR_COPY_PERCENT = 80
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not score as toxic."""
     return toxicity.without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -29,7 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_copies.without_near_copies(docs)
+    return near_copies.without_near_copies(docs, NEAR_COPY_PERCENT)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

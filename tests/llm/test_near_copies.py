@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from wardline.llm import near_copies
 from wardline.llm.components import connected_components
 
@@ -33,8 +34,8 @@ def made_up_rows():
     return [*rows, rows[0], (rows[1][0], rows[40][1]), (None, " ".join(hub))]
 
 
-@pytest.mark.parametrize("limit", [500, 20])
-def test_components_match_all_pairs(spark, monkeypatch, limit):
+@pytest.mark.parametrize("limit, percent", [(500, 85), (20, 85), (500, 80), (20, 80)])
+def test_components_match_all_pairs(spark, monkeypatch, limit, percent):
     monkeypatch.setattr(near_copies, "CELL_DOCUMENTS", limit)
     monkeypatch.setattr(near_copies, "REGION_DOCUMENTS", limit)
     rows = made_up_rows()
@@ -54,16 +55,27 @@ def test_components_match_all_pairs(spark, monkeypatch, limit):
     for n, (i, _) in enumerate(rows):
         for m, (j, _) in enumerate(rows[:n]):
             shared = len(sets[n] & sets[m])
-            if None not in (i, j) and shared and 100 * shared >= 85 * len(sets[n] | sets[m]):
+            if None not in (i, j) and shared and 100 * shared >= percent * len(sets[n] | sets[m]):
                 a, b = sorted((find(i), find(j)))
                 root[b] = a
     expected = sorted(str((i, len(s), None if i is None else find(i), i is None or find(i) == i))
                       for (i, _), s in zip(rows, sets, strict=True))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = near_copies.near_copies(docs).collect()
+    got = near_copies.near_copies(docs, percent).collect()
     assert sorted(str(tuple(r)) for r in got) == expected
 
 
+def test_corpus_keeps_one_of_two_documents_at_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]
+    edited = [*words[:50], "other", *words[51:96]]
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (words, edited)]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))],
+                                 "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+    assert near_copies.without_near_copies(docs).count() == 2
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a int, b int")).collect()

@@ -11,6 +11,7 @@ still bring every two members together. Only links that join groups leave a task
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,19 +25,33 @@ from wardline.llm.word_repeats import BlockWords
 from wardline.session import staged_dir
 
 SHINGLE_WORDS = 5
-#: Documents are linked when the intersection of their sets is this share of the union.
+#: Documents are linked when the intersection of their sets is this percentage of the union.
 LINK_PERCENT = 85
-#: Sorted orders, and the least and greatest common prefix that makes a region. Two documents at
-#: the threshold share a prefix of 5 in one of 16 orders with probability 0.9999.
-TREES, LEAST_DEPTH, MOST_DEPTH = 16, 3, 5
+#: The least and greatest common prefix that makes a region.
+LEAST_DEPTH, MOST_DEPTH = 3, 5
+#: Two documents at the threshold share a prefix in one tree at least with this chance, and in a
+#: single tree with this one.
+FOUND, FOUND_IN_TREE = 0.9999, 0.4
 #: Documents of a region above which its prefix grows.
 REGION_DOCUMENTS = 500
 #: Documents of a cell's half.
 CELL_DOCUMENTS = 500
-#: Signature share below which a pair is no candidate: over four deviations under the threshold.
-CANDIDATE_SHARE = 0.68
+#: Standard deviations under the threshold down to which a signature share makes a candidate.
+CANDIDATE_DEVIATIONS = 4.25
 
-_VALUES = TREES * MOST_DEPTH
+
+class Forest:
+    """Number and depth of the trees that find links of at least `percent`."""
+
+    def __init__(self, percent: int):
+        if not 0 < percent < 100:
+            raise ValueError(f"a threshold lies between 0 and 100 percent, not at {percent}")
+        self.percent, share = percent, percent / 100
+        self.depth = max([1, *(d for d in range(1, MOST_DEPTH + 1) if share**d >= FOUND_IN_TREE)])
+        self.trees = math.ceil(math.log(1 - FOUND) / math.log(1 - share**self.depth))
+        self.values = self.trees * self.depth
+        self.candidate_share = share - CANDIDATE_DEVIATIONS * math.sqrt(
+            share * (1 - share) / self.values)
 
 
 def shingle_sets(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
@@ -53,28 +68,29 @@ def shingle_sets(table: pa.Table) -> tuple[pa.Table, list[np.ndarray]]:
     return words.table, sets
 
 
-def signature(keys: np.ndarray) -> np.ndarray:
-    """The least hash of the set under each of the hash functions, as 32-bit numbers."""
-    factors = mixed(np.arange(1, _VALUES + 1, dtype=np.uint64)) | np.uint64(1)
-    least = np.full(_VALUES, 2**32 - 1, np.uint32)
+def signature(keys: np.ndarray, values: int) -> np.ndarray:
+    """The least hash of the set under each of `values` hash functions, as 32-bit numbers."""
+    factors = mixed(np.arange(1, values + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.full(values, 2**32 - 1, np.uint32)
     for start in range(0, len(keys), 4096):
         part = keys[start:start + 4096, None] * factors
         least = np.minimum(least, (part >> np.uint64(32)).astype(np.uint32).min(axis=0))
     return least
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept), one for each row of `docs`.
 
+    Documents are linked when their sets have at least `percent` of their union in common.
     `component_id` is the smallest id that links lead to; `kept` marks the document that has it.
     Texts without words are linked with nothing, and so are rows without an id, whose
     component is NULL and which are kept. Rows of equal id count as one document.
     """
-    spark = docs.sparkSession
+    spark, forest = docs.sparkSession, Forest(percent)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     path = staged_dir(spark, "signatures")
-    docs.mapInArrow(_signed, "doc_id bigint, n_shingles bigint, digest binary, "
-                    "signature binary").write.parquet(path)
+    docs.mapInArrow(lambda batches: _signed(batches, forest),
+                    "doc_id bigint, n_shingles bigint, digest binary, signature binary").write.parquet(path)
     signed = spark.read.parquet(path)
     usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = usable.groupBy("digest").agg(
@@ -86,12 +102,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     named = usable.select("doc_id", "digest").distinct().join(
         classes.select("digest", "node"), "digest")
     links = named.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a != b")
-    groups = connected_components(_linked(_regions(classes), "digest", "signature"))
+    groups = connected_components(_linked(
+        _regions(classes, forest), forest, "digest", "signature"))
     sets = docs.join(classes.select(F.col("node").alias("doc_id"), "digest").join(
         groups, F.col("digest") == F.col("node")).select("doc_id", "digest", "component"), "doc_id")
-    sets = sets.mapInArrow(_with_sets, "region binary, digest binary, signature binary, "
-                           "keys binary")
-    close = _linked(sets, "digest", "signature", "keys")
+    sets = sets.mapInArrow(lambda batches: _with_sets(batches, forest),
+                           "region binary, digest binary, signature binary, keys binary")
+    close = _linked(sets, forest, "digest", "signature", "keys")
     nodes = classes.select("digest", "node")
     close = close.join(nodes.toDF("a", "x"), "a").join(nodes.toDF("b", "y"), "b").select(
         F.col("x").alias("a"), F.col("y").alias("b"))
@@ -107,13 +124,13 @@ def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """The documents that `near_copies` keeps: one of each group, and all without an id."""
-    gone = near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
+    gone = near_copies(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         table, sets = shingle_sets(pa.Table.from_batches([batch]))
         yield pa.record_batch([
@@ -121,52 +138,54 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                      pa.binary()),
-            pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+            pa.array([signature(s, forest.values).tobytes() for s in sets], pa.binary()),
         ], names=["doc_id", "n_shingles", "digest", "signature"])
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_sets(batches: Iterator[pa.RecordBatch], forest: Forest
+               ) -> Iterator[pa.RecordBatch]:
     """Sets of the documents whose text still has the digest; ids may repeat with other texts."""
     for batch in batches:
         table, sets = shingle_sets(pa.Table.from_batches([batch]))
-        rows = [(group, digest, signature(s).tobytes(), s.tobytes()) for group, digest, s in zip(
-            table["component"].to_pylist(), table["digest"].to_pylist(), sets, strict=True)
-            if hashlib.blake2b(s.tobytes(), digest_size=16).digest() == digest]
+        rows = [(group, digest, signature(s, forest.values).tobytes(), s.tobytes())
+                for group, digest, s in zip(table["component"].to_pylist(),
+                                            table["digest"].to_pylist(), sets, strict=True)
+                if hashlib.blake2b(s.tobytes(), digest_size=16).digest() == digest]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
         yield pa.record_batch([pa.array(c, pa.binary()) for c in columns],
                               names=["region", "digest", "signature", "keys"])
 
 
-def _regions(classes: DataFrame) -> DataFrame:
+def _regions(classes: DataFrame, forest: Forest) -> DataFrame:
     """Rows (region, digest, signature) for each region of each tree that has several members.
 
     A region is a prefix of MinHash values. It starts at LEAST_DEPTH and takes another value
-    while it has too many members, up to MOST_DEPTH.
+    while it has too many members, up to the depth of the forest.
     """
-    width = 4 * MOST_DEPTH
+    width, least_depth = 4 * forest.depth, min(LEAST_DEPTH, forest.depth)
     rows = classes.select("digest", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.struct(
+        F.sequence(F.lit(0), F.lit(forest.trees - 1)), lambda tree: F.struct(
             tree.alias("tree"),
             F.substr("signature", tree * width + 1, F.lit(width)).alias("order")))).alias("at"))
     rows, found = rows.select("digest", "at.tree", "at.order"), None
-    for depth in range(LEAST_DEPTH, MOST_DEPTH + 1):
-        region = F.concat(F.format_string("%02d", "tree").cast("binary"),
+    for depth in range(least_depth, forest.depth + 1):
+        region = F.concat(F.format_string("%04d", "tree").cast("binary"),
                           F.substring("order", 1, 4 * depth))
         rows = rows.withColumn("region", region)
         sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
         rows = rows.join(sizes, "region")
-        if depth == LEAST_DEPTH:
+        if depth == least_depth:
             path = staged_dir(classes.sparkSession, "regions")
             rows.write.parquet(path)
             rows = classes.sparkSession.read.parquet(path)
-        done = rows if depth == MOST_DEPTH else rows.where(F.col("size") <= REGION_DOCUMENTS)
+        done = rows if depth == forest.depth else rows.where(F.col("size") <= REGION_DOCUMENTS)
         done = done.select("region", "digest")
         found = done if found is None else found.unionByName(done)
         rows = rows.where(F.col("size") > REGION_DOCUMENTS).drop("region", "size")
     return found.join(classes.select("digest", "signature"), "digest")
 
 
-def _linked(members: DataFrame, *columns: str) -> DataFrame:
+def _linked(members: DataFrame, forest: Forest, *columns: str) -> DataFrame:
     """Edges (a, b) between digests that connect all similar members of a region.
 
     With the column `keys`, similar means linked by the full sets; without, by signatures. A
@@ -182,45 +201,48 @@ def _linked(members: DataFrame, *columns: str) -> DataFrame:
     count = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.select(cell.alias("cell"), *columns).withColumn(
         "task", F.pmod("cell", F.lit(count)).cast("int"))
-    return rows.groupBy("task").applyInArrow(_links_of_cells, "a binary, b binary").distinct()
+    return rows.groupBy("task").applyInArrow(
+        lambda table: _links_of_cells(table, forest), "a binary, b binary").distinct()
 
 
-def _links_of_cells(table: pa.Table) -> pa.Table:
+def _links_of_cells(table: pa.Table, forest: Forest) -> pa.Table:
     table = table.sort_by("cell")
     cells = table["cell"].to_numpy()
     cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
     digests = table["digest"].to_pylist()
     signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(
-        -1, _VALUES).astype(np.uint8)
+        -1, forest.values).astype(np.uint8)
     sets = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()] \
         if "keys" in table.column_names else None
     edges = []
     for start, end in zip(cuts, cuts[1:], strict=False):
         edges += [(digests[start + i], digests[start + j]) for i, j in _spanning(
-            signatures[start:end], sets and sets[start:end])]
+            signatures[start:end], sets and sets[start:end], forest)]
     a, b = zip(*edges, strict=True) if edges else ((), ())
     return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
 
-def _spanning(signatures: np.ndarray, sets: list[np.ndarray] | None) -> list[tuple[int, int]]:
+def _spanning(signatures: np.ndarray, sets: list[np.ndarray] | None, forest: Forest
+              ) -> list[tuple[int, int]]:
     """Links that connect what all links among the rows connect; the others are redundant."""
     group = np.arange(len(signatures))
     links = []
     for i in range(len(signatures) - 1):
         share = (signatures[i + 1:] == signatures[i]).mean(axis=1)
-        maybe = i + 1 + np.flatnonzero(share >= CANDIDATE_SHARE)
+        maybe = i + 1 + np.flatnonzero(share >= forest.candidate_share)
         for j in maybe[np.argsort(-share[maybe - i - 1], kind="stable")]:
-            if group[i] != group[j] and (sets is None or are_linked(sets[i], sets[j])):
+            if group[i] != group[j] and (
+                    sets is None or are_linked(sets[i], sets[j], forest.percent)):
                 links.append((i, int(j)))
                 group[group == group[j]] = group[i]
     return links
 
 
-def are_linked(one: np.ndarray, other: np.ndarray) -> bool:
-    """Whether two sorted sets reach the threshold."""
+def are_linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets have at least `percent` of their union in common."""
     small, large = sorted((len(one), len(other)))
-    if 100 * small < LINK_PERCENT * large:
+    if 100 * small < percent * large:
         return False
     both = np.sort(np.concatenate([one, other]))
     shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= LINK_PERCENT * (small + large - shared)
+    return 100 * shared >= percent * (small + large - shared)
