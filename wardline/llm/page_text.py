@@ -44,6 +44,8 @@ ENDS = {
 #: Elements that an open paragraph cannot hold.
 ENDS_PARAGRAPH = (APART | BLOCKS) - {"option", "tr", "caption", "body", "html"}
 PARAGRAPH_BOUNDS = {*"button td th table caption object".split()}
+#: What a head can hold. Anything else ends it, as its end tag may be left out.
+IN_HEAD = {*"base basefont bgsound link meta noframes noscript script style template title".split()}
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 #: Deeper elements become siblings, so that no page exhausts the stack; their text stays.
 DEPTH = 150
@@ -80,10 +82,15 @@ def build_tree(page: str) -> Element:
         if cut is not None:
             del open_[cut:]
 
+    def add_text(text: str) -> None:
+        if open_[-1].tag == "head" and text.strip():
+            open_.pop()
+        open_[-1].children.append(text)
+
     at = 0
     while match := TOKEN.search(page, at):
         if match.start() > at:
-            open_[-1].children.append(html.unescape(page[at:match.start()]))
+            add_text(html.unescape(page[at:match.start()]))
         at = match.end()
         if not match[2]:
             continue
@@ -94,6 +101,8 @@ def build_tree(page: str) -> Element:
                     del open_[i:]
                     break
             continue
+        if open_[-1].tag == "head" and tag not in IN_HEAD:
+            open_.pop()
         if tag in ENDS_PARAGRAPH:
             close({"p"}, PARAGRAPH_BOUNDS)
         if tag in ENDS:
@@ -107,7 +116,7 @@ def build_tree(page: str) -> Element:
             at = end.end() if end else len(page)
         elif tag not in VOID and len(open_) < DEPTH:
             open_.append(element)
-    open_[-1].children.append(html.unescape(page[at:]))
+    add_text(html.unescape(page[at:]))
     return root
 
 
