@@ -17,6 +17,9 @@ CASES = {
     "a &amp; b &lt;i&gt; <!-- <p>no --> c<script>if (a<b) '</p>'</script>": "a & b <i> c",
     "1 < 2 and <unclosed 'x": "1 < 2 and <unclosed 'x",
     "<div>" * 3000 + "deep" + "</div>" * 3000: "deep",
+    "<div>" * 3000 + "<div hidden>no</div>deep" + "</div>" * 3000 + "end": "deep\nend",
+    "<p><i>" + "<b>" * 50000 + "x<span hidden>no</span>" + "</b>" * 50000 + "</i>y": "xy",
+    "<table><tr><td>" * 900 + "cell": "cell",
     "<html><head><title>t</title><p>Hello": "Hello",
     "<head><meta charset=utf-8>\n<style>p {}</style>\nplain <b>text</b>": "plain text",
     "<head><noscript><img></noscript><link rel=x><title>t</title></head><body>b": "b",

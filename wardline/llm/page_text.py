@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +49,6 @@ PARAGRAPH_BOUNDS = {*"button td th table caption object".split()}
 #: What a head can hold. Anything else ends it, as its end tag may be left out.
 IN_HEAD = {*"base basefont bgsound link meta noframes noscript script style template title".split()}
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-#: Deeper elements become siblings, so that no page exhausts the stack; their text stays.
-DEPTH = 150
 #: A table cell can span so many columns, as in the HTML standard.
 MOST_COLUMNS = 1000
 
@@ -70,21 +70,25 @@ def build_tree(page: str) -> Element:
     """The elements of a page, under one root; what cannot be read as a tag is text."""
     root = Element("html")
     open_: list[Element] = [root]
+    #: Where in `open_` the elements of each tag are, so that no search walks a deep page.
+    places: dict[str, list[int]] = defaultdict(list)
+
+    def end_from(place: int) -> None:
+        for element in reversed(open_[place:]):
+            places[element.tag].pop()
+        del open_[place:]
 
     def close(tags: set[str], bounds: set[str]) -> None:
         """End all open elements from the outermost of `tags` on that no bound shields."""
-        cut = None
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in bounds:
-                break
-            if open_[i].tag in tags:
-                cut = i
-        if cut is not None:
-            del open_[cut:]
+        if any(places[tag] for tag in tags):
+            bound = max((places[tag][-1] for tag in bounds if places[tag]), default=0)
+            inside = [places[tag][bisect_right(places[tag], bound):] for tag in tags]
+            if any(inside):
+                end_from(min(found[0] for found in inside if found))
 
     def add_text(text: str) -> None:
         if open_[-1].tag == "head" and text.strip():
-            open_.pop()
+            end_from(len(open_) - 1)
         open_[-1].children.append(text)
 
     at = 0
@@ -96,13 +100,11 @@ def build_tree(page: str) -> Element:
             continue
         tag = match[2].lower()
         if match[1]:
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i].tag == tag:
-                    del open_[i:]
-                    break
+            if places[tag]:
+                end_from(places[tag][-1])
             continue
         if open_[-1].tag == "head" and tag not in IN_HEAD:
-            open_.pop()
+            end_from(len(open_) - 1)
         if tag in ENDS_PARAGRAPH:
             close({"p"}, PARAGRAPH_BOUNDS)
         if tag in ENDS:
@@ -114,12 +116,17 @@ def build_tree(page: str) -> Element:
             stop = end.start() if end else len(page)
             element.children.append(html.unescape(page[at:stop]))
             at = end.end() if end else len(page)
-        elif tag not in VOID and len(open_) < DEPTH:
+        elif tag not in VOID:
+            places[tag].append(len(open_))
             open_.append(element)
     add_text(html.unescape(page[at:]))
     return root
 
 
+#: Work on an element that hands inner elements to `render` and gets their results back.
+Steps = Generator["Steps", object, object]
+
+
 class Layout:
     """Lines of text with the breaks between them."""
 
@@ -163,11 +170,20 @@ class Layout:
 
 
 def render(element: Element) -> list[str]:
-    """The lines that an element shows."""
-    page = Layout()
-    _children(element, page, element.tag == "pre")
-    page.end_line()
-    return page.lines
+    """The lines that an element shows.
+
+    The steps below hand each inner element to this loop instead of calling each other, so a page
+    may be nested to any depth.
+    """
+    steps, result = [_lines(element)], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as done:
+            steps.pop()
+            result = done.value
+    return result
 
 
 def visible_text(page: str | None) -> str:
@@ -195,7 +211,14 @@ def visible_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "url", "text")
 
 
-def _children(element: Element, page: Layout, keep_space: bool) -> None:
+def _lines(element: Element) -> Steps:
+    page = Layout()
+    yield _children(element, page, element.tag == "pre")
+    page.end_line()
+    return page.lines
+
+
+def _children(element: Element, page: Layout, keep_space: bool) -> Steps:
     number = element.start
     for child in element.children:
         if isinstance(child, str):
@@ -208,30 +231,30 @@ def _children(element: Element, page: Layout, keep_space: bool) -> None:
             page.end_line()
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            lines = render(child) or [""]
+            lines = (yield _lines(child)) or [""]
             page.add([mark + lines[0], *(" " * len(mark) + line for line in lines[1:])])
         elif child.tag == "table":
             page.set_apart()
-            page.add(_table(child))
+            page.add((yield _table(child)))
             page.set_apart()
         elif child.tag in APART:
             page.set_apart()
-            _children(child, page, keep_space or child.tag == "pre")
+            yield _children(child, page, keep_space or child.tag == "pre")
             page.set_apart()
         elif child.tag in BLOCKS:
             page.end_line()
-            _children(child, page, keep_space)
+            yield _children(child, page, keep_space)
             page.end_line()
         else:
-            _children(child, page, keep_space)
+            yield _children(child, page, keep_space)
 
 
-def _table(table: Element) -> list[str]:
+def _table(table: Element) -> Steps:
     """Rows with their cells in columns; a cell of several lines becomes one, joined by spaces."""
     rows: list[list[str]] = []
     lines_before: list[str] = []
 
-    def collect(element: Element) -> None:
+    def collect(element: Element) -> Steps:
         for child in element.children:
             if isinstance(child, str):
                 lines_before.extend([" ".join(child.split())] if child.strip() else [])
@@ -239,17 +262,18 @@ def _table(table: Element) -> list[str]:
                 continue
             elif child.tag == "tr":
                 rows.append([])
-                collect(child)
+                yield collect(child)
             elif child.tag in ("td", "th"):
                 if not rows:
                     rows.append([])
-                rows[-1] += [" ".join(" ".join(render(child)).split()), *[""] * (child.columns - 1)]
+                lines = yield _lines(child)
+                rows[-1] += [" ".join(" ".join(lines).split()), *[""] * (child.columns - 1)]
             elif child.tag in ("thead", "tbody", "tfoot"):
-                collect(child)
+                yield collect(child)
             else:
-                lines_before.extend(render(child))
+                lines_before.extend((yield _lines(child)))
 
-    collect(table)
+    yield collect(table)
     widths = [max(len(row[i]) for row in rows if i < len(row))
               for i in range(max(map(len, rows), default=0))]
     return lines_before + ["  ".join(
