@@ -1,8 +1,9 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and sentences.
 
 Blank lines part sections, line breaks part paragraphs, and full stops part sentences, the leaves.
-Each node hashes its children, so equal roots mean equal texts. Where roots differ, the branches
-that differ show where a text was edited, and the share of equal leaves how much of it.
+Each node hashes its children, so equal roots mean equal texts. Where
+roots differ, the branches that differ show where a text was edited, and the share of equal leaves
+how much of it.
 """
 
 from __future__ import annotations
@@ -19,26 +20,89 @@ LEAF_DIGITS = 10
 BLOCK_BYTES = 16 << 20
 
 
+def hash_tree(text: Column) -> Column:
+    """The hashes of all nodes: a root, its sections, their paragraphs, and the leaves of these.
+
+    A NULL text counts as empty.
+    """
+    def node(children: Column, hashes: Column, name: str) -> Column:
+        return F.struct(F.md5(F.array_join(hashes, "")).alias("hash"), children.alias(name))
+
+    def parent(children: Column, name: str) -> Column:
+        return let(children, lambda c: node(c, F.transform(c, lambda x: x["hash"]), name))
+
+    return parent(F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda section: parent(
+        F.transform(F.split(section, "\n"), lambda paragraph: let(
+            _leaves(paragraph), lambda leaves: node(leaves, leaves, "leaves"))),
+        "paragraphs")), "sections")
+
+
+def _leaves(paragraph: Column) -> Column:
+    """Hashes of the sentences of a paragraph."""
+    return F.transform(F.split(paragraph, "(?<=[.!?]) "), lambda sentence: F.md5(sentence))
+
+
 def fingerprint(text: Column) -> Column:
     """The root's hash, a colon, and the leaves: ``/`` parts sections and ``-`` paragraphs.
 
     A NULL text counts as empty.
     """
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda section:
-        F.transform(F.split(section, "\n"), lambda paragraph:
-            F.transform(F.split(paragraph, "(?<=[.!?]) "), lambda sentence: F.md5(sentence))))
+    return let(hash_tree(text), lambda tree: F.concat(tree["hash"], F.lit(":"), F.array_join(
+        F.transform(tree["sections"], lambda s: F.array_join(
+            F.transform(s["paragraphs"], lambda p: F.array_join(
+                F.transform(p["leaves"], lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), " ")),
+            "-")), "/")))
 
-    def node(children: Column) -> Column:
-        return F.md5(F.array_join(children, ""))
 
-    def tree(sections: Column) -> Column:
-        root = node(F.transform(sections, lambda s: node(F.transform(s, node))))
-        leaves = F.array_join(F.transform(sections, lambda s: F.array_join(
-            F.transform(s, lambda p: F.array_join(
-                F.transform(p, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), " ")), "-")), "/")
-        return F.concat(root, F.lit(":"), leaves)
+def changed_parts(pairs: DataFrame, old: str, new: str) -> DataFrame:
+    """Where the trees in the columns `old` and `new` differ, one row for each changed leaf.
 
-    return let(sections, tree)
+    Has the other columns of `pairs`, the positions `section`, `paragraph` and `leaf`, counted
+    from 1, and `change`: changed, added or removed. Positions are those in the new text, and
+    for removed parts those in the old one. Only branches whose hashes differ are entered; equal
+    ones before and after a change are matched, so that an insertion does not mark what follows.
+    """
+    kept = [c for c in pairs.columns if c not in (old, new)]
+    rows = pairs.select(*kept, F.col(old).alias("__old"), F.col(new).alias("__new")).where(
+        ~F.col("__old.hash").eqNullSafe(F.col("__new.hash")))
+    positions: list[str] = []
+    for children, name in (("sections", "section"), ("paragraphs", "paragraph"),
+                           ("leaves", "leaf")):
+        rows = rows.select(*kept, *positions, F.explode(_differing(
+            F.col(f"__old.{children}"), F.col(f"__new.{children}"), children == "leaves")
+        ).alias("__at")).select(
+            *kept, *positions, F.col("__at.position").alias(name),
+            F.col("__at.old").alias("__old"), F.col("__at.new").alias("__new"))
+        positions.append(name)
+    return rows.select(*kept, *positions, F.when(F.col("__old").isNull(), "added").when(
+        F.col("__new").isNull(), "removed").otherwise("changed").alias("change"))
+
+
+def _differing(old: Column, new: Column, leaves: bool) -> Column:
+    """Pairs of children between the equal ones at the start and at the end, with positions."""
+    def hashes(nodes: Column) -> Column:
+        found = nodes if leaves else F.transform(nodes, lambda n: n["hash"])
+        return F.coalesce(found, F.array().cast("array<string>"))
+
+    def equal_start(one: Column, other: Column) -> Column:
+        first = F.array_position(F.zip_with(one, other, lambda a, b: ~a.eqNullSafe(b)), True)
+        return F.when(first > 0, first - 1).otherwise(F.size(one)).cast("int")
+
+    def pairs(h: Column) -> Column:
+        start = equal_start(h["old"], h["new"])
+        end = F.least(equal_start(F.reverse(h["old"]), F.reverse(h["new"])),
+                      F.least(F.size(h["old"]), F.size(h["new"])) - start)
+        return let(F.struct(
+            start.alias("start"), (F.size(h["old"]) - end).alias("old"),
+            (F.size(h["new"]) - end).alias("new")), lambda at: F.when(
+            F.greatest(at["old"], at["new"]) > at["start"], F.transform(
+                F.sequence(at["start"] + 1, F.greatest(at["old"], at["new"])),
+                lambda i: F.struct(
+                    i.alias("position"),
+                    F.when(i <= at["old"], F.get(old, i - 1)).alias("old"),
+                    F.when(i <= at["new"], F.get(new, i - 1)).alias("new")))))
+
+    return let(F.struct(hashes(old).alias("old"), hashes(new).alias("new")), pairs)
 
 
 def likeness(one: Column, other: Column) -> Column:
