@@ -1,7 +1,8 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and sentences.
 
 Blank lines part sections, line breaks part paragraphs, and full stops part sentences, the leaves.
-Each node hashes its children, so equal roots mean equal texts. Where
+Longer sentences are cut into several leaves at places that their words choose, so that an edit
+leaves the others whole. Each node hashes its children, so equal roots mean equal texts. Where
 roots differ, the branches that differ show where a text was edited, and the share of equal leaves
 how much of it.
 """
@@ -16,6 +17,8 @@ from wardline.llm.ranges import id_order, with_id_block
 
 #: Hexadecimal digits of a leaf in a fingerprint; nodes are hashed from whole leaves.
 LEAF_DIGITS = 10
+#: Characters of a leaf at most, and the number of words of which one ends a leaf in a longer text.
+LEAF_CHARACTERS, LEAF_WORDS = 400, 16
 #: Text of a block of neighbouring documents.
 BLOCK_BYTES = 16 << 20
 
@@ -38,8 +41,21 @@ def hash_tree(text: Column) -> Column:
 
 
 def _leaves(paragraph: Column) -> Column:
-    """Hashes of the sentences of a paragraph."""
-    return F.transform(F.split(paragraph, "(?<=[.!?]) "), lambda sentence: F.md5(sentence))
+    """Hashes of the sentences of a paragraph, or of their pieces where they are long."""
+    def pieces(sentence: Column) -> Column:
+        # a paragraph holds no line break, so one can mark the cuts
+        words = F.transform(F.split(sentence, "(?<=[^a-zA-Z0-9])"), lambda word: F.when(
+            F.crc32(word.cast("binary")) % LEAF_WORDS == 0, F.concat(word, F.lit("\n"))
+        ).otherwise(word))
+        cut = F.regexp_extract_all(F.array_join(words, ""), F.lit(
+            f"[^\n]{{1,{LEAF_CHARACTERS}}}"), F.lit(0))
+        # the mark tells a piece from a sentence of the same words
+        return F.transform(cut, lambda piece, i: F.md5(F.when(
+            i > 0, F.concat(F.lit("\n"), piece)).otherwise(piece)))
+
+    return F.flatten(F.transform(F.split(paragraph, "(?<=[.!?]) "), lambda sentence: F.when(
+        F.length(sentence) > LEAF_CHARACTERS, pieces(sentence)).otherwise(
+        F.array(F.md5(sentence)))))
 
 
 def fingerprint(text: Column) -> Column:
