@@ -76,6 +76,15 @@ def test_corpus_keeps_one_of_two_documents_at_four_fifths(spark):
     assert near_copies.without_near_copies(docs).count() == 2
 
 
+def test_tasks_stay_small_when_a_region_is_large(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CELL_DOCUMENTS", 10)
+    monkeypatch.setattr(near_copies, "TASK_ROWS", 200)
+    members = spark.range(600).selectExpr("binary('r') AS region", "binary(string(id)) AS digest")
+    tasks = near_copies._dealt(members, "digest").groupBy("task").count().collect()
+    assert sum(t["count"] for t in tasks) == 600 * 60
+    assert max(t["count"] for t in tasks) <= 4 * 200
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 99), (99, 98), (7, 7)]
     got = connected_components(spark.createDataFrame(edges, "a int, b int")).collect()

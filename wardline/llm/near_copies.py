@@ -36,6 +36,8 @@ FOUND, FOUND_IN_TREE = 0.9999, 0.4
 REGION_DOCUMENTS = 500
 #: Documents of a cell's half.
 CELL_DOCUMENTS = 500
+#: Rows of cells that are compared together, on average; this bounds the memory of a task.
+TASK_ROWS = 10_000
 #: Standard deviations under the threshold down to which a signature share makes a candidate.
 CANDIDATE_DEVIATIONS = 4.25
 
@@ -190,19 +192,31 @@ def _linked(members: DataFrame, forest: Forest, *columns: str) -> DataFrame:
 
     With the column `keys`, similar means linked by the full sets; without, by signatures. A
     region of more than CELL_DOCUMENTS is cut into parts, and each two parts meet in a cell.
-    Cells are dealt to tasks by their hash, many small ones together.
     """
-    sizes = members.groupBy("region").agg(F.count("*").alias("size"))
-    parts = F.ceil(F.col("size") / CELL_DOCUMENTS).cast("int")
-    rows = members.join(sizes, "region").withColumn("parts", parts).withColumn(
+    return _dealt(members, *columns).groupBy("task").applyInArrow(
+        lambda table: _links_of_cells(table, forest), "a binary, b binary").distinct()
+
+
+def _dealt(members: DataFrame, *columns: str) -> DataFrame:
+    """The rows of all cells with the number of their task.
+
+    Cells are dealt to tasks by their hash, many small ones together. There are as many tasks as
+    the rows of the cells need, which grow with the square of a region's size.
+    """
+    spark = members.sparkSession
+    path = staged_dir(spark, "region-sizes")
+    members.groupBy("region").agg(F.count("*").alias("size")).withColumn(
+        "parts", F.ceil(F.col("size") / CELL_DOCUMENTS).cast("int")).write.parquet(path)
+    sizes = spark.read.parquet(path)
+    total = sizes.agg(F.sum(F.col("size") * F.col("parts"))).first()[0] or 0
+    count = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")),
+                math.ceil(total / TASK_ROWS))
+    rows = members.join(sizes, "region").withColumn(
         "part", F.pmod(F.xxhash64("digest"), F.col("parts")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     cell = F.xxhash64("region", F.least("part", "other"), F.greatest("part", "other"))
-    count = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.select(cell.alias("cell"), *columns).withColumn(
+    return rows.select(cell.alias("cell"), *columns).withColumn(
         "task", F.pmod("cell", F.lit(count)).cast("int"))
-    return rows.groupBy("task").applyInArrow(
-        lambda table: _links_of_cells(table, forest), "a binary, b binary").distinct()
 
 
 def _links_of_cells(table: pa.Table, forest: Forest) -> pa.Table:
