@@ -62,14 +62,18 @@ def workdir():
     return tempfile.mkdtemp(prefix="wardline-case-")
 
 
-def duck(source_dir: str, sql: str) -> list[dict]:
-    """Run SQL in DuckDB over the folder's tables, registered as views."""
+def duck(source_dir: str, sql: str, landed: str = "true") -> list[dict]:
+    """Run SQL in DuckDB over the folder's tables, registered as views.
+
+    Of the four extracts only rows that fulfil the condition `landed` are seen.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            where = landed if t in TABLES[:4] else "true"
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}') WHERE {where}")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return [dict(zip(names, r)) for r in cur.fetchall()]

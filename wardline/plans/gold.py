@@ -56,15 +56,17 @@ PERCENTILE_FIELDS = [
 BENCHMARKS_SCHEMA = T.StructType(SCORECARD_SCHEMA.fields + PERCENTILE_FIELDS)
 
 
-def _ids(table: str, columns: Sequence[str] = MEASURE_COLUMNS) -> list[str]:
+def measure_ids(table: str, columns: Sequence[str] = MEASURE_COLUMNS) -> list[str]:
+    """Ids of the measures in ``columns`` that come from one raw table."""
     return [m[2] for m in MEASURES if m[1] == table and m[0] in columns]
 
 
 def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame,
-                   columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = MEASURE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """Long-to-wide input: per curated measure row, its value in its scorecard column.
 
-    Tables that hold none of the measures in ``columns`` are not read.
+    Tables that hold none of the measures in ``columns`` are not read. ``keep`` names further
+    columns of all three tables to pass on.
     """
     parts = {
         R.READMISSIONS: readm,
@@ -73,12 +75,12 @@ def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame,
     }
     frames = []
     for table, df in parts.items():
-        ids = _ids(table, columns)
+        ids = measure_ids(table, columns)
         if not ids:
             continue
         cols = [F.when(F.col("measure_id") == mid, F.col(value)).alias(col)
                 for col, t, mid, value, _, _ in MEASURES if t == table and col in columns]
-        frames.append(df.where(F.col("measure_id").isin(*ids)).select("hospital_id", *cols))
+        frames.append(df.where(F.col("measure_id").isin(*ids)).select("hospital_id", *keep, *cols))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -87,6 +89,11 @@ def measure_values(readm: DataFrame, experience: DataFrame, care: DataFrame,
 
 def pivot_measures(values: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS) -> DataFrame:
     """One row per hospital: each measure's mean over its rows, rounded half up."""
+    return values.groupBy("hospital_id").agg(*measure_means(columns))
+
+
+def measure_means(columns: Sequence[str] = MEASURE_COLUMNS) -> list[Column]:
+    """The aggregates that turn measure values into scorecard figures."""
     aggs = []
     for col, _, _, _, p, s in MEASURES:
         if col not in columns:
@@ -96,7 +103,7 @@ def pivot_measures(values: DataFrame, columns: Sequence[str] = MEASURE_COLUMNS)
             aggs.append(F.round(mean, 0).try_cast("int").alias(col))
         else:
             aggs.append(half_up_mean(col, p, s).alias(col))
-    return values.groupBy("hospital_id").agg(*aggs)
+    return aggs
 
 
 def scorecard_of(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
@@ -128,10 +135,10 @@ def build_scorecard(curated: S.Curated, built_at: Column | None = None,
     every measure key. States are not needed, so the state join is skipped.
     """
     b = curated.built_at
-    readm = S.type_readmissions(curated.raw(R.READMISSIONS), b, _ids(R.READMISSIONS, columns))
+    readm = S.type_readmissions(curated.raw(R.READMISSIONS), b, measure_ids(R.READMISSIONS, columns))
     experience = S.type_patient_experience(curated.raw(R.PATIENT_SURVEY), b,
-                                           _ids(R.PATIENT_SURVEY, columns))
-    care = S.type_care(curated.raw(R.TIMELY_CARE), b, _ids(R.TIMELY_CARE, columns))
+                                           measure_ids(R.PATIENT_SURVEY, columns))
+    care = S.type_care(curated.raw(R.TIMELY_CARE), b, measure_ids(R.TIMELY_CARE, columns))
     return scorecard_of(curated.hospitals, readm, experience, care, built_at, columns)
 
 

@@ -48,10 +48,17 @@ def build_time(at: dt.datetime | None = None) -> Column:
     return F.lit(at).cast(T.TimestampType())
 
 
-def _newest(raw: DataFrame, source: str, keys: dict[str, Column]) -> DataFrame:
+def _newest(raw: DataFrame, source: str, keys: dict[str, Column], per_landing: bool = False
+            ) -> DataFrame:
     """Raw rows with ``keys`` computed (as ``key_<name>``), NULL keys dropped,
-    newest row per key."""
+    newest row per key.
+
+    With ``per_landing`` the newest row per key and ``_ingest_ts`` is kept: at each of those
+    moments, it is the row that a build of everything landed until then would keep.
+    """
     src = R.SOURCE_COLUMNS[source]
+    if per_landing:
+        keys = {**keys, "landed_at": F.col("_ingest_ts")}
     named = {f"key_{k}": e for k, e in keys.items()}
     framed = raw.select(*[e.alias(k) for k, e in named.items()], *src, *R.AUDIT_COLUMNS)
     not_null = F.lit(True)
@@ -62,9 +69,9 @@ def _newest(raw: DataFrame, source: str, keys: dict[str, Column]) -> DataFrame:
 
 # --- hospitals -------------------------------------------------------------
 
-def newest_hospital_rows(raw: DataFrame) -> DataFrame:
+def newest_hospital_rows(raw: DataFrame, per_landing: bool = False) -> DataFrame:
     """Newest raw hospital row per normalised id (before the state filter)."""
-    return _newest(raw, R.HOSPITAL, {"hospital_id": facility_key("facility_id")})
+    return _newest(raw, R.HOSPITAL, {"hospital_id": facility_key("facility_id")}, per_landing)
 
 
 def type_hospital(newest: DataFrame, built_at: Column) -> DataFrame:
@@ -116,15 +123,25 @@ def attach_state(measures: DataFrame, hospitals: DataFrame, before: str) -> Data
 
 # --- readmissions ----------------------------------------------------------
 
-def type_readmissions(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
-    """Typed readmission rows, newest per (hospital, measure, period start), without state."""
+def newest_readmission_rows(raw: DataFrame, measure_ids=None, per_landing: bool = False
+                            ) -> DataFrame:
+    """Newest raw readmission row per (hospital, measure, period start), keys as ``key_*``."""
     if measure_ids is not None:
         raw = raw.where(F.trim("measure_id").isin(*measure_ids))
-    newest = _newest(raw, R.READMISSIONS, {
+    return _newest(raw, R.READMISSIONS, {
         "hospital_id": facility_key("facility_id"),
         "measure_id": F.trim("measure_id"),
         "start_date": parse_period_date("start_date"),
-    })
+    }, per_landing)
+
+
+def type_readmissions(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
+    """Typed readmission rows, newest per (hospital, measure, period start), without state."""
+    return readmission_projection(newest_readmission_rows(raw, measure_ids), built_at)
+
+
+def readmission_projection(newest: DataFrame, built_at: Column) -> DataFrame:
+    """Typed readmission columns of the newest rows, without state."""
     return newest.select(
         F.col("key_hospital_id").alias("hospital_id"),
         F.col("key_measure_id").alias("measure_id"),
@@ -147,14 +164,23 @@ def clean_readmissions(raw: DataFrame, hospitals: DataFrame, built_at: Column |
 
 # --- patient experience ----------------------------------------------------
 
-def type_patient_experience(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
-    """Typed survey rows, newest per (hospital, survey measure), without state."""
+def newest_survey_rows(raw: DataFrame, measure_ids=None, per_landing: bool = False) -> DataFrame:
+    """Newest raw survey row per (hospital, survey measure), keys as ``key_*`` columns."""
     if measure_ids is not None:
         raw = raw.where(F.trim("hcahps_measure_id").isin(*measure_ids))
-    newest = _newest(raw, R.PATIENT_SURVEY, {
+    return _newest(raw, R.PATIENT_SURVEY, {
         "hospital_id": facility_key("facility_id"),
         "hcahps_measure_id": F.trim("hcahps_measure_id"),
-    })
+    }, per_landing)
+
+
+def type_patient_experience(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
+    """Typed survey rows, newest per (hospital, survey measure), without state."""
+    return experience_projection(newest_survey_rows(raw, measure_ids), built_at)
+
+
+def experience_projection(newest: DataFrame, built_at: Column) -> DataFrame:
+    """Typed survey columns of the newest rows, without state."""
     return newest.select(
         F.col("key_hospital_id").alias("hospital_id"),
         F.col("key_hcahps_measure_id").alias("hcahps_measure_id"),
@@ -174,14 +200,14 @@ def clean_patient_experience(raw: DataFrame, hospitals: DataFrame,
 
 # --- timely care -----------------------------------------------------------
 
-def newest_care_rows(raw: DataFrame, measure_ids=None) -> DataFrame:
+def newest_care_rows(raw: DataFrame, measure_ids=None, per_landing: bool = False) -> DataFrame:
     """Newest raw care row per (hospital, measure), keys as ``key_*`` columns."""
     if measure_ids is not None:
         raw = raw.where(F.trim("measure_id").isin(*measure_ids))
     return _newest(raw, R.TIMELY_CARE, {
         "hospital_id": facility_key("facility_id"),
         "measure_id": F.trim("measure_id"),
-    })
+    }, per_landing)
 
 
 def care_order(newest: DataFrame) -> Column:

@@ -151,3 +151,15 @@ CURATED_PATIENT_EXPERIENCE_SQL = (f"WITH {CURATED_HOSPITALS_CTE}, {CURATED_PATIE
                                   "SELECT * FROM silver_patient_experience")
 CURATED_CARE_SQL = (f"WITH {CURATED_HOSPITALS_CTE}, {CURATED_CARE_CTE} "
                     "SELECT * FROM silver_care_measure")
+
+CURATED_MEASURES_SQL = f"""WITH {ALL_CURATED_CTE}
+SELECT 'silver_readmission_measure' AS "table", hospital_id, measure_id, start_date,
+       CAST(predicted_readmission_rate AS VARCHAR) AS value, state, _ingest_ts, _batch_id
+FROM silver_readmission_measure
+UNION ALL
+SELECT 'silver_patient_experience', hospital_id, hcahps_measure_id, NULL,
+       CAST(top_box_percent AS VARCHAR), state, _ingest_ts, _batch_id
+FROM silver_patient_experience
+UNION ALL
+SELECT 'silver_care_measure', hospital_id, measure_id, NULL, score, state, _ingest_ts, _batch_id
+FROM silver_care_measure"""
