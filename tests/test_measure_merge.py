@@ -21,7 +21,7 @@ def files_of(root: str) -> dict[str, float]:
 
 
 @pytest.mark.parametrize("folder,cutoff", [
-    ("sf01", dt.datetime(2022, 7, 1, tzinfo=UTC)), ("odd", dt.datetime(2022, 7, 1, tzinfo=UTC)),
+    ("sf001", dt.datetime(2022, 7, 1, tzinfo=UTC)), ("odd", dt.datetime(2022, 7, 1, tzinfo=UTC)),
     ("sf001", dt.datetime(2019, 1, 1, tzinfo=UTC)), ("sf001", dt.datetime(2024, 9, 1, tzinfo=UTC)),
     ("sf001", dt.datetime(2030, 1, 1, tzinfo=UTC))])
 def test_merge_equals_full_builds(spark, request, folder, cutoff, workdir):

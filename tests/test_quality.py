@@ -108,6 +108,8 @@ def test_quality_run_persists_then_blocks_and_logs_once(spark, sf001, workdir):
     logged = tables.read(spark, log, quality_run.LOG_SCHEMA)
     assert logged.count() == 14
     assert logged.where("batch_id = '20250131T000000'").count() == 14
-    assert tables.read(spark, failed).count() == len(duck(sf001, quality_sql.FAILED_HOSPITAL_ROWS_SQL))
+    assert tables.read(spark, failed).count() == len(duck(
+        sf001, quality_sql.FAILED_HOSPITAL_ROWS_SQL)) + len(duck(
+            sf001, quality_sql.MEASURE_SOFT_FAILURES_SQL))
     ok = quality_run.run_quality(*args, run_id="next", enforce=False)
     assert ok.count() == 14 and tables.read(spark, log).count() == 28

@@ -78,7 +78,7 @@ def upsert_table(source: DataFrame, path: str, keys: Sequence[str],
     spark = source.sparkSession
     schema = source.schema
     tables.recover(spark, path)
-    incoming = tables.stage(source)
+    incoming = tables.stage(source, near=path)
     try:
         staged = spark.read.schema(schema).parquet(incoming)
         validate_keys(staged, keys)

@@ -128,35 +128,55 @@ def log_rows(results: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
                           F.substring("detail", 1, DETAIL_LIMIT).alias("detail"))
 
 
+def write_log(entries: DataFrame, log_path: str, run_id: str) -> None:
+    """Make ``entries`` the rows of a run in the quality log; other runs' rows stay as they are.
+
+    A new run is appended in one file, so its rows appear all at once. A repeated run replaces its
+    earlier rows as a whole, because a check that now fails goes by another label than it did.
+    """
+    spark = entries.sparkSession
+    tables.recover(spark, log_path)
+    if tables.exists(spark, log_path):
+        log = tables.read(spark, log_path)
+        problems = tables.check_append_schema(log.schema, entries.schema)
+        if problems:
+            raise tables.SchemaMismatch("; ".join(problems))
+        if not log.where(F.col("batch_id") == run_id).isEmpty():
+            others = log.where(~F.col("batch_id").eqNullSafe(F.lit(run_id)))
+            tables.replace(others.unionByName(tables.align_to_schema(entries, log.schema))
+                           .coalesce(1), log_path)
+            return
+    tables.schema_checked_append(entries.coalesce(1), log_path)
+
+
 def run_quality(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
                 care: DataFrame, log_path: str, failed_rows_path: str,
                 run_id: str = DEFAULT_RUN_ID, as_of: dt.datetime = DEFAULT_AS_OF,
                 enforce: bool = True) -> DataFrame:
-    """Check every curated table, append to the log, write failing rows, then gate.
+    """Check every curated table, log the results, write failing rows, then gate.
 
-    The checks always run, and the gate judges their results. The log gets
-    the rows of this run id that it lacks, in one file, so they appear all at
-    once and a repeated run appends nothing. Returns the run's rows. With
-    ``enforce`` a HARD failure raises :class:`QualityGateBlocked` after both writes.
+    The log ends up with exactly this run's results under its id, however often it is repeated. The
+    failed-rows table holds the hospital and measure rows that fail a soft check now. Returns the
+    run's rows. With ``enforce`` a HARD failure raises :class:`QualityGateBlocked` after both writes.
     """
     spark = hospitals.sparkSession
     results = hospital_suite(hospitals, as_of).unionByName(
         measure_suites(readm, experience, care, hospitals))
-    entries = tables.read(spark, tables.stage(log_rows(results, run_id, as_of)), LOG_SCHEMA)
-    missing = entries
-    tables.recover(spark, log_path)
-    if tables.exists(spark, log_path):
-        logged = tables.read(spark, log_path, LOG_SCHEMA).where(F.col("batch_id") == run_id)
-        missing = entries.join(logged.select("table", "check"), ["table", "check"], "left_anti")
-    if not missing.isEmpty():
-        tables.schema_checked_append(missing.select(*entries.columns).coalesce(1), log_path,
-                                     LOG_SCHEMA)
-    tables.replace(failed_rows(hospitals), failed_rows_path)
+    entries = _local(log_rows(results, run_id, as_of))
+    write_log(entries, log_path, run_id)
+    failing = failed_rows(hospitals).unionByName(measure_failed_rows(readm, experience)
+                                                 .drop("row_key"))
+    tables.replace(failing, failed_rows_path)
     if enforce:
         Q.enforce_gate(entries)
     return entries
 
 
+def _local(results: DataFrame) -> DataFrame:
+    """Check results, a row per check, computed now and independent of the tables they judge."""
+    return results.sparkSession.createDataFrame(results.collect(), results.schema)
+
+
 # --- single-check queries -----------------------------------------------------
 
 def dq_hospital_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -167,7 +187,11 @@ def dq_hospital_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_measure_suites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key, referential, null-rate and range checks of the curated measure tables."""
     cur = S.Curated(spark, source_dir).materialized()
-    return measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(), cur.hospitals)
+    try:
+        return _local(measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(),
+                                     cur.hospitals))
+    finally:
+        cur.discard_copies()
 
 
 def dq_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -210,16 +234,28 @@ def dq_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.volume_check(raws)
 
 
-def dq_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whether downstream builds may proceed: no HARD failure among the suite results.
+def check_before_builds(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """The gate job: check the curated tables, keep the results, and stop the caller if one is bad.
 
-    The results are written first and the decision is made on what was written.
+    Raises :class:`QualityGateBlocked` when a HARD check failed, after the results are in the
+    warehouse's quality log. Returns the decision otherwise.
     """
     cur = S.Curated(spark, source_dir).materialized()
-    results = hospital_suite(cur.hospitals).unionByName(
-        measure_suites(cur.readmissions(), cur.patient_experience(), cur.care(), cur.hospitals))
-    written = tables.stage(log_rows(results, DEFAULT_RUN_ID, DEFAULT_AS_OF))
-    return Q.gate(tables.read(spark, written, LOG_SCHEMA))
+    try:
+        entries = run_quality(cur.hospitals, cur.readmissions(), cur.patient_experience(),
+                              cur.care(), f"{warehouse}/{R.QUALITY_LOG}",
+                              f"{warehouse}/{FAILED_ROWS}")
+    finally:
+        cur.discard_copies()
+    return Q.gate(entries)
+
+
+def dq_gate(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Start the gate job and report its decision, also when it was stopped by a HARD failure."""
+    try:
+        return check_before_builds(spark, source_dir, warehouse or fresh_dir(spark, "warehouse"))
+    except Q.QualityGateBlocked as blocked:
+        return Q.gate(blocked.results)
 
 
 def dq_failed_rows(spark: SparkSession, source_dir: str, warehouse: str | None = None

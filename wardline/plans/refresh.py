@@ -20,7 +20,6 @@ from wardline.operators.upsert import upsert_table
 from wardline.plans import gold as G
 from wardline.plans import quality_run as QR
 from wardline.plans import silver as S
-from wardline.sources import tables
 from wardline.session import fresh_dir
 
 STAGES = ("silver_hospital", "silver_readmission_measure", "silver_patient_experience",
@@ -31,16 +30,31 @@ STAGES = ("silver_hospital", "silver_readmission_measure", "silver_patient_exper
 def refresh(spark: SparkSession, source_dir: str, warehouse: str,
             as_of: dt.datetime = QR.DEFAULT_AS_OF, run_id: str | None = None) -> DataFrame:
     """Run every stage in order; one (stage, status, rows) row per stage."""
+    run_id = run_id or default_run_id(S.Curated(spark, source_dir), as_of)
+    stored = upsert_curated(spark, source_dir, warehouse)
+    status = [(name, "done", table.count()) for name, table in stored.items()]
+    logged = QR.run_quality(*stored.values(), f"{warehouse}/{S.R.QUALITY_LOG}",
+                            f"{warehouse}/{QR.FAILED_ROWS}", run_id, as_of, enforce=False)
+    status.append(("quality", "done", logged.count()))
+    hard = Q.gate(logged).first()["hard_failures"]
+    status.append(("gate", "proceed" if hard == 0 else "blocked", hard))
+    if hard == 0:
+        status += [(name, "done", table.count())
+                   for name, table in write_gold(*stored.values(), warehouse).items()]
+    else:
+        status += [(G.GOLD_SCORECARD, "blocked", 0), (G.GOLD_BENCHMARKS, "blocked", 0)]
+    return spark.createDataFrame(status, "stage string, status string, rows bigint")
+
+
+def upsert_curated(spark: SparkSession, source_dir: str, warehouse: str) -> dict[str, DataFrame]:
+    """Upsert all four curated tables of a warehouse from the raw tables, hospitals first."""
     cur = S.Curated(spark, source_dir)
-    run_id = run_id or default_run_id(cur, as_of)
-    status: list[tuple[str, str, int]] = []
     ign = ("_silver_ts",)
 
     def path(name: str) -> str:
         return f"{warehouse}/{name}"
 
     hospitals = upsert_table(cur.hospitals, path(S.SILVER_HOSPITAL), S.HOSPITAL_KEY, ign)
-    status.append((S.SILVER_HOSPITAL, "done", hospitals.count()))
     # Later stages read the written tables, so they see exactly what was stored.
     b = cur.built_at
     jobs = [
@@ -54,29 +68,17 @@ def refresh(spark: SparkSession, source_dir: str, warehouse: str,
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = {name: pool.submit(upsert_table, rows, path(name), keys, ign)
                    for name, rows, keys in jobs}
-        stored = {name: f.result() for name, f in futures.items()}
-    for name, _, _ in jobs:
-        status.append((name, "done", stored[name].count()))
-    readm, experience, care = (stored[S.SILVER_READMISSION], stored[S.SILVER_EXPERIENCE],
-                               stored[S.SILVER_CARE])
-
-    logged = QR.run_quality(hospitals, readm, experience, care, path("dq_run_summary"),
-                            path(QR.FAILED_ROWS), run_id, as_of, enforce=False)
-    status.append(("quality", "done", logged.count()))
-    hard = Q.gate(logged).first()["hard_failures"]
-    status.append(("gate", "proceed" if hard == 0 else "blocked", hard))
+        return {S.SILVER_HOSPITAL: hospitals} | {name: f.result() for name, f in futures.items()}
 
-    if hard == 0:
-        card = G.scorecard_of(hospitals, readm, experience, care)
-        written = G.write_by_state(card, path(G.GOLD_SCORECARD), G.SCORECARD_SCHEMA)
-        status.append((G.GOLD_SCORECARD, "done", written.count()))
-        bench = G.build_benchmarks(tables.read(spark, path(G.GOLD_SCORECARD), G.SCORECARD_SCHEMA)
-                                   .select(*G.SCORECARD_SCHEMA.fieldNames()))
-        written = G.write_by_state(bench, path(G.GOLD_BENCHMARKS), G.BENCHMARKS_SCHEMA)
-        status.append((G.GOLD_BENCHMARKS, "done", written.count()))
-    else:
-        status += [(G.GOLD_SCORECARD, "blocked", 0), (G.GOLD_BENCHMARKS, "blocked", 0)]
-    return spark.createDataFrame(status, "stage string, status string, rows bigint")
+
+def write_gold(hospitals: DataFrame, readm: DataFrame, experience: DataFrame, care: DataFrame,
+               warehouse: str) -> dict[str, DataFrame]:
+    """Overwrite the scorecard and the peer benchmarks, the latter from the stored scorecard."""
+    card = G.write_by_state(G.scorecard_of(hospitals, readm, experience, care),
+                            f"{warehouse}/{G.GOLD_SCORECARD}", G.SCORECARD_SCHEMA)
+    bench = G.write_by_state(G.build_benchmarks(card), f"{warehouse}/{G.GOLD_BENCHMARKS}",
+                             G.BENCHMARKS_SCHEMA)
+    return {G.GOLD_SCORECARD: card, G.GOLD_BENCHMARKS: bench}
 
 
 def default_run_id(cur: S.Curated, as_of: dt.datetime) -> str:

@@ -249,6 +249,7 @@ class Curated:
         self.built_at = built_at if built_at is not None else build_time()
         self._hospitals = None
         self._stored: dict[str, DataFrame] = {}
+        self._copies: list[str] = []
 
     def raw(self, name: str) -> DataFrame:
         return R.read_raw(self.spark, self.source_dir, name)
@@ -289,7 +290,9 @@ class Curated:
         out = Curated(self.spark, self.source_dir, self.built_at)
 
         def stored(df: DataFrame) -> DataFrame:
-            return self.spark.read.schema(df.schema).parquet(tables.stage(df))
+            path = tables.stage(df)
+            out._copies.append(path)
+            return self.spark.read.schema(df.schema).parquet(path)
 
         out._hospitals = stored(self.hospitals)
         measures = {
@@ -305,6 +308,12 @@ class Curated:
             out._stored = {name: f.result() for name, f in futures.items()}
         return out
 
+    def discard_copies(self) -> None:
+        """Delete what :meth:`materialized` wrote, once nothing reads these tables any more."""
+        from wardline.sources import tables
+        while self._copies:
+            tables.discard(self.spark, self._copies.pop())
+
 
 # --- sink jobs -------------------------------------------------------------
 
