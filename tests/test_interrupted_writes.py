@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from wardline.functions.columns import facility_key
 from wardline.operators.percentile import with_peer_percentile
 from wardline.plans import profile_search, raw_reports
@@ -42,6 +44,40 @@ def test_a_stopped_first_append_is_not_taken_for_the_table(spark, tmp_path, monk
     assert values(spark, path) == [0, 1]
 
 
+@pytest.mark.parametrize("stop_at", range(1, 6))
+def test_an_append_appears_whole_and_once_wherever_it_stops(spark, tmp_path, monkeypatch, stop_at):
+    path = str(tmp_path / "t")
+    tables.schema_checked_append(spark.range(3), path)
+    moves = []
+
+    class Stopping:
+        """The file system, which fails at one rename."""
+
+        def __init__(self, fs):
+            self.fs = fs
+
+        def rename(self, *args):
+            moves.append(args)
+            if len(moves) == stop_at:
+                raise OSError("stopped")
+            return self.fs.rename(*args)
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+    file_system = tables._fs
+    batch = spark.range(10, 18, numPartitions=4)
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "_fs", lambda *a: (Stopping(file_system(*a)[0]), file_system(*a)[1]))
+        with pytest.raises(OSError, match="stopped"):
+            tables.schema_checked_append(batch, path)
+    if stop_at % 2:
+        assert values(spark, path) == [0, 1, 2, *(range(10, 18) if stop_at > 1 else ())]
+    else:
+        assert tables.schema_checked_append(batch, path) == 8
+        assert values(spark, path) == [0, 1, 2, *range(10, 18)]
+
+
 def test_two_landing_queries_keep_all_rows(spark, tmp_path):
     table = str(tmp_path / "landed")
     for name in ("one", "two"):

@@ -36,7 +36,7 @@ def test_percentile_matches_brute_force(spark, rows):
     want = brute_percentile(rows)
     assert [round(r["p"], 9) for r in got] == [round(w, 9) for w in want]
     assert all(0.0 <= r["p"] <= 100.0 for r in got)
-    both = with_peer_percentiles(df, ["id"], ["g"], [("v", "up", True), ("v", "down", False)]) \
+    both = with_peer_percentiles(df, ["g"], [("v", "up", True), ("v", "down", False)]) \
         .orderBy("id").collect()
     assert [round(r["up"], 9) for r in both] == [round(w, 9) for w in want]
     assert [round(r["down"], 9) for r in both] == [round(w, 9) for w in brute_percentile(rows, False)]

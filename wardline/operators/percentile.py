@@ -63,48 +63,23 @@ def with_peer_percentile(df: DataFrame, group: Sequence[str], metric: str, out:
     return joined.select(*cols)
 
 
-def with_peer_percentiles(df: DataFrame, keys: Sequence[str], group: Sequence[str],
+def with_peer_percentiles(df: DataFrame, group: Sequence[str],
                           metrics: Sequence[tuple[str, str, bool]], size_col: str | None = None
                           ) -> DataFrame:
-    """Add several percentile columns in one pass, each ``(metric, out, ascending)``.
-
-    Rows are unpivoted to (group, metric, value) -- descending metrics
-    negated so every order is ascending with NULL last -- and counted per
-    (group, metric, value) in one aggregate; one window ranks the distinct
-    values; one join looks each row's values up and one aggregate on the
-    unique row ``keys`` pivots the percentiles back. ``df`` is read twice,
-    so it should be a materialised table rather than a long lineage.
+    """Add several percentile columns, each ``(metric, out, ascending)``, and the group size.
+
+    Each metric has a small table of ranks, with a row per group and distinct value, which is joined
+    to the rows directly. ``df`` is read once more per metric, so it should be a materialised table
+    rather than a long lineage.
     """
-    group, keys = list(group), list(keys)
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("_m"),
-                 (F.col(m).cast("double") * (1.0 if asc else -1.0)).alias("_v"))
-        for i, (m, _, asc) in enumerate(metrics)])
-    vals = df.select(*keys, *group, F.inline(entries))
-    counts = vals.groupBy(*group, "_m", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    whole = Window.partitionBy(*group, "_m")
-    ahead_w = whole.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.coalesce(F.sum("_c").over(ahead_w), F.lit(0)).cast("double")
-    n = F.sum("_c").over(whole)
-    ranks = counts.select(*[F.col(g).alias(f"_g_{g}") for g in group],
-                          F.col("_m").alias("_rm"), F.col("_v").alias("_rv"),
-                          F.when(n == 1, F.lit(0.0))
-                          .otherwise(100.0 * ahead / (n - 1)).alias("_pct"),
-                          n.alias("_n"))
-    on = (F.col("_m") == F.col("_rm")) & F.col("_v").eqNullSafe(F.col("_rv"))
-    for g in group:
-        on = on & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
-    looked = vals.join(ranks, on, "left")
-    pivots = [F.max(F.when(F.col("_m") == i, F.col("_pct"))).alias(out)
-              for i, (_, out, _) in enumerate(metrics)]
-    if size_col:
-        pivots.append(F.max(F.col("_n")).alias(size_col))
-    wide = looked.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(*pivots)
-    back = F.lit(True)
-    for k in keys:
-        back = back & (F.col(k) == F.col(f"_k_{k}"))
-    added = [out for _, out, _ in metrics] + ([size_col] if size_col else [])
-    return df.join(wide, back, "left").select(*df.columns, *added)
+    group, columns, out = list(group), list(df.columns), df
+    for metric, name, ascending in metrics:
+        ranks = _renamed(value_ranks(df, group, F.col(metric), ascending), group)
+        columns = [c for c in columns if c != size_col] + [F.col("_pct").alias(name)]
+        columns += [F.col("_n").alias(size_col)] if size_col else []
+        out = out.join(ranks, _on_renamed(group, F.col(metric)), "left").select(*columns)
+        columns = out.columns
+    return out
 
 
 def _renamed(ranks: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -47,6 +47,13 @@ SCORECARD_SCHEMA = T.StructType([
     T.StructField("_gold_ts", T.TimestampType()),
     T.StructField("_source_batch_id", T.StringType()),
 ])
+# Ranked measures: (scorecard column, percentile column, whether higher values rank higher).
+RATING_METRIC = ("overall_rating", "overall_rating_pctile", True)
+BENCHMARK_METRICS = (
+    RATING_METRIC,
+    ("readmission_rate_overall", "readmission_rate_pctile", False),
+    ("hcahps_overall_topbox", "patient_experience_pctile", True),
+)
 PERCENTILE_FIELDS = [
     T.StructField("overall_rating_pctile", T.DoubleType()),
     T.StructField("readmission_rate_pctile", T.DoubleType()),
@@ -116,8 +123,10 @@ def scorecard_of(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
     left-joined to the hospitals once.
     """
     gold_ts = built_at if built_at is not None else S.build_time()
-    measures = pivot_measures(measure_values(readm, experience, care, columns), columns)
-    return hospitals.join(measures, "hospital_id", "left").select(
+    if columns:
+        measures = pivot_measures(measure_values(readm, experience, care, columns), columns)
+        hospitals = hospitals.join(measures, "hospital_id", "left")
+    return hospitals.select(
         "hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
         F.year(utc_date("_ingest_ts")).alias("year"),
         *[c for c in MEASURE_COLUMNS if c in columns],
@@ -142,14 +151,11 @@ def build_scorecard(curated: S.Curated, built_at: Column | None = None,
     return scorecard_of(curated.hospitals, readm, experience, care, built_at, columns)
 
 
-def build_benchmarks(scorecard: DataFrame, group=PEER_GROUP) -> DataFrame:
-    """Scorecard rows with rating, readmission and experience percentiles in peer groups."""
-    out = with_peer_percentiles(scorecard, ["hospital_id", "year"], group, [
-        ("overall_rating", "overall_rating_pctile", True),
-        ("readmission_rate_overall", "readmission_rate_pctile", False),
-        ("hcahps_overall_topbox", "patient_experience_pctile", True),
-    ], size_col="peer_group_size")
-    return out.select(*[f.name for f in BENCHMARKS_SCHEMA.fields])
+def build_benchmarks(scorecard: DataFrame, group=PEER_GROUP, metrics=BENCHMARK_METRICS
+                     ) -> DataFrame:
+    """Scorecard rows with the percentiles of ``metrics`` in their peer groups, and its size."""
+    out = with_peer_percentiles(scorecard, group, metrics, size_col="peer_group_size")
+    return out.select(*[c for c in BENCHMARKS_SCHEMA.fieldNames() if c in out.columns])
 
 
 def materialized(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -177,6 +183,12 @@ def benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_benchmarks(materialized(scorecard(spark, source_dir)))
 
 
+def rating_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating percentiles alone, for which the hospital table is enough."""
+    card = materialized(scorecard(spark, source_dir, columns=()))
+    return build_benchmarks(card, metrics=[RATING_METRIC])
+
+
 # --- sink jobs -------------------------------------------------------------
 
 ROWS_PER_FILE = 1_000_000

@@ -56,8 +56,8 @@ def _scorecard(spark: SparkSession, source_dir: str, warehouse: str | None,
     return G.scorecard(spark, source_dir, columns)
 
 
-def _benchmarks(spark: SparkSession, source_dir: str, warehouse: str | None) -> DataFrame:
-    return read_gold(spark, warehouse)[1] if warehouse else G.benchmarks(spark, source_dir)
+def _rating_benchmarks(spark: SparkSession, source_dir: str, warehouse: str | None) -> DataFrame:
+    return read_gold(spark, warehouse)[1] if warehouse else G.rating_benchmarks(spark, source_dir)
 
 
 def hospital_count(card: DataFrame) -> DataFrame:
@@ -115,13 +115,13 @@ def bottom_peers(bench: DataFrame) -> DataFrame:
 def dash_top_peers(spark: SparkSession, source_dir: str, warehouse: str | None = None
                    ) -> DataFrame:
     """Ten highest rating percentiles among peer groups of at least ten."""
-    return top_peers(_benchmarks(spark, source_dir, warehouse))
+    return top_peers(_rating_benchmarks(spark, source_dir, warehouse))
 
 
 def dash_bottom_peers(spark: SparkSession, source_dir: str, warehouse: str | None = None
                       ) -> DataFrame:
     """Ten lowest rating percentiles among peer groups of at least ten."""
-    return bottom_peers(_benchmarks(spark, source_dir, warehouse))
+    return bottom_peers(_rating_benchmarks(spark, source_dir, warehouse))
 
 
 def percentile_histogram(bench: DataFrame, width: int = 5) -> DataFrame:
@@ -134,7 +134,7 @@ def percentile_histogram(bench: DataFrame, width: int = 5) -> DataFrame:
 def dash_percentile_histogram(spark: SparkSession, source_dir: str, warehouse: str | None = None
                               ) -> DataFrame:
     """Rating percentiles in bands of five points."""
-    return percentile_histogram(_benchmarks(spark, source_dir, warehouse))
+    return percentile_histogram(_rating_benchmarks(spark, source_dir, warehouse))
 
 
 def readmission_by_type(card: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX",
         card, bench = read_gold(spark, warehouse)
         return state_lookup(card, bench.where(in_state), state)
     card = G.materialized(G.scorecard(spark, source_dir).where(in_state))
-    return state_lookup(card, G.build_benchmarks(card), state)
+    return state_lookup(card, G.build_benchmarks(card, metrics=[G.RATING_METRIC]), state)
 
 
 def gold_freshness(card: DataFrame, as_of: dt.datetime | None = None, stale_days: int = 30
@@ -208,15 +208,19 @@ def state_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peer_group_summary_of(bench: DataFrame, n: int = 20) -> DataFrame:
+    # A percentile is 100 x (hospitals ahead) / (group size - 1), so its mean follows from counts.
+    others = F.col("peer_group_size") - 1
+    ahead = F.round(F.col("overall_rating_pctile") * others / 100).cast("long")
+    mean = half_up(F.sum(ahead) * 100, F.count(ahead) * F.max(others), 1)
     return (bench.groupBy("state", "hospital_type").agg(
-        F.round(F.avg("overall_rating_pctile"), 1).alias("avg_pctile"),
+        F.coalesce(mean, F.lit(0.0)).alias("avg_pctile"),
         F.avg("peer_group_size").alias("peer_size"))
         .orderBy(F.desc("peer_size"), F.asc("state"), F.asc("hospital_type")).limit(n))
 
 
 def peer_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 largest peer groups with mean rating percentile and size."""
-    return peer_group_summary_of(G.benchmarks(spark, source_dir))
+    return peer_group_summary_of(G.rating_benchmarks(spark, source_dir))
 
 
 def top_rated(hospitals: DataFrame, state: str, n: int = 20) -> DataFrame:

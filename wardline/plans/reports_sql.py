@@ -65,10 +65,17 @@ STATE_SUMMARY_SQL = f"""WITH {SCORECARD_CTE}
 SELECT state, count(*) AS n_hospitals, avg(overall_rating) AS avg_rating
 FROM scorecard GROUP BY state ORDER BY n_hospitals DESC, state ASC LIMIT 15"""
 
-PEER_GROUP_SUMMARY_SQL = f"""WITH {BENCHMARKS_CTE}
-SELECT state, hospital_type, round(avg(overall_rating_pctile), 1) AS avg_pctile,
-       CAST(avg(peer_group_size) AS DOUBLE) AS peer_size
-FROM benchmarks GROUP BY state, hospital_type
+# With places from 1 and n hospitals, the mean percentile is 100 x sum(place - 1) / (n x (n - 1)).
+PEER_GROUP_SUMMARY_SQL = f"""WITH {SCORECARD_CTE},
+places AS (SELECT state, hospital_type, rank() OVER (
+             PARTITION BY state, hospital_type ORDER BY overall_rating ASC NULLS LAST) - 1 AS ahead
+           FROM scorecard),
+sums AS (SELECT state, hospital_type, CAST(sum(ahead) AS HUGEINT) AS ahead, count(*) AS n
+         FROM places GROUP BY state, hospital_type)
+SELECT state, hospital_type, CAST(n AS DOUBLE) AS peer_size,
+       CASE WHEN n = 1 THEN 0.0
+            ELSE ((2000 * ahead + n * (n - 1)) // (2 * n * (n - 1))) / 10.0 END AS avg_pctile
+FROM sums
 ORDER BY peer_size DESC, state ASC, hospital_type ASC LIMIT 20"""
 
 TOP_RATED_VA_SQL = f"""WITH {CURATED_HOSPITALS_CTE}

@@ -95,7 +95,7 @@ def is_holdout(hospital_id) -> F.Column:
 
 def train_and_score(hospitals: DataFrame, readm: DataFrame, experience: DataFrame,
                     care: DataFrame, bands: DataFrame, model_dir: str | None = None,
-                    data_version: str | None = None) -> DataFrame:
+                    data_version: dict[str, str] | None = None) -> DataFrame:
     """Fit on labelled non-holdout hospitals; score every curated hospital."""
     feats, numeric = features(hospitals, experience, care, bands)
     labelled = feats.join(labels(readm), "hospital_id", "left")
@@ -119,15 +119,15 @@ def load(model_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{model_dir}/pipeline")
 
 
-def data_version(spark: SparkSession, source_dir: str) -> str:
-    """Newest landing batch across the raw tables the model reads."""
-    newest = None
+def data_version(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Per table that the model reads, the moment of its newest row and the number of its rows."""
+    versions = {}
     for name in (R.HOSPITAL, R.READMISSIONS, R.PATIENT_SURVEY, R.TIMELY_CARE, R.BED_COUNTS):
         df = R.read_table(spark, source_dir, name)
-        col = "_batch_id" if "_batch_id" in df.columns else "reported_at"
-        v = df.agg(F.max(col).cast("string")).first()[0]
-        newest = v if newest is None or (v and v > newest) else newest
-    return newest
+        moment = F.max("_ingest_ts" if "_ingest_ts" in df.columns else "reported_at")
+        newest, rows = df.agg(moment.cast("string"), F.count(F.lit(1))).first()
+        versions[name] = f"{newest}, {rows} rows"
+    return versions
 
 
 def readmission_risk_model(spark: SparkSession, source_dir: str, warehouse: str | None = None

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 # Spark's file listing skips, so they never show up as data or partitions.
 STAGING = ".staging-"
 PREVIOUS = ".previous-"
-# An append that stopped is no version of the table, so its rows have a marker of their own.
-APPENDING = ".appending-"
+# An append that stopped is no version of the table, so its rows have markers of their own: the
+# second once they count, though files may still have to be moved in.
+APPENDING, APPENDED = ".appending-", ".appended-"
 
 
 def _sibling(path: str, marker: str, token: str) -> str:
@@ -76,12 +77,18 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Finish or undo a swap that stopped between its two renames.
+    """Finish or undo a swap that stopped between its two renames, and finish stopped appends.
 
     If the table folder is missing, the staging folder of the same swap as
     the version moved aside is renamed in; without one, that version is put
     back. A table that never existed takes its newest committed staging folder.
     """
+    for stopped in _siblings(spark, path, APPENDED):
+        _move_files_into(spark, stopped, path)
+    _recover_swap(spark, path)
+
+
+def _recover_swap(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         return
     staged = [s for s in _siblings(spark, path, STAGING) if is_complete(spark, s)]
@@ -94,6 +101,15 @@ def recover(spark: SparkSession, path: str) -> None:
         _rename(spark, _newest(spark, staged), path)
 
 
+def recover_partitions(spark: SparkSession, path: str) -> None:
+    """Do the same for partition folders whose own swap stopped half-way."""
+    fs, root = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    for name in names:
+        if name.startswith(".") and PREVIOUS in name:
+            recover(spark, f"{path.rstrip('/')}/{name[1:].partition(PREVIOUS)[0]}")
+
+
 def _newest(spark: SparkSession, paths: list[str]) -> str:
     """The folder that was changed last."""
     def changed(path: str) -> tuple[int, str]:
@@ -251,17 +267,40 @@ def _move_files_into(spark: SparkSession, staging: str, path: str) -> None:
     fs.delete(src, True)
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return bool(fs.exists(folder)) and any(
+        not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
+def _fingerprint(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a text that equal rows in any order share."""
+    from pyspark.sql import functions as F
+    mark = F.coalesce(F.sum(F.pmod(F.xxhash64(*rows.columns), F.lit(2**40))), F.lit(0))
+    count, total = rows.agg(F.count(F.lit(1)), mark).first()
+    return count, f".{count}.{total}"
+
+
 def append(batch: DataFrame, path: str) -> int:
     """Append ``batch`` to the table at ``path``; return the rows appended.
 
-    The batch is written completely to a staging folder first and counted
-    there (from Parquet footers), then its files are moved into the table.
+    The batch is written beside the table and counts once it is renamed there. Its files are then
+    moved into the table; if that stops, the next :func:`read` or write moves the rest, so no reader
+    sees a part of an append. Repeating an append that stopped so late completes it and adds nothing.
     """
     spark = batch.sparkSession
+    stopped = _siblings(spark, path, APPENDED)
+    if stopped:
+        rows, mark = _fingerprint(batch)
+        recover(spark, path)
+        if any(s.endswith(mark) for s in stopped):
+            return rows
     staging = _sibling(path, APPENDING, uuid.uuid4().hex[:12])
     batch.write.mode("errorifexists").parquet(staging)
-    rows = spark.read.parquet(staging).count()
-    _move_files_into(spark, staging, path)
+    rows, mark = _fingerprint(spark.read.schema(batch.schema).parquet(staging))
+    appended = staging.replace(APPENDING, APPENDED) + mark
+    _rename(spark, staging, appended)
+    _move_files_into(spark, appended, path)
     return rows
 
 
@@ -274,8 +313,8 @@ def schema_checked_append(batch: DataFrame, path: str, table_schema: T.StructTyp
     created with the batch's schema.
     """
     spark = batch.sparkSession
-    recover(spark, path)
-    if exists(spark, path):
+    _recover_swap(spark, path)  # a stopped append is left for `append` to compare with
+    if table_schema or _has_files(spark, path):
         schema = table_schema or spark.read.parquet(path).schema
         problems = check_append_schema(schema, batch.schema)
         if problems:

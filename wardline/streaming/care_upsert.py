@@ -92,6 +92,7 @@ def start_care_upsert(spark: SparkSession, stream: DataFrame, hospitals: DataFra
 
 def read_care(spark: SparkSession, table_path: str) -> DataFrame:
     """The care table as the curated build defines it (order and bucket columns dropped)."""
+    tables.recover_partitions(spark, table_path)
     return spark.read.parquet(table_path).drop(ORDER, BUCKET).select(*CARE_COLUMNS)
 
 
