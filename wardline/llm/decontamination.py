@@ -89,8 +89,8 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     suspects = texts.select("__id", "__text", F.explode(
         fingerprints(words(F.col("text")), lengths)).alias("print"))
     suspects = suspects.join(_small(prints), "print", "left_semi").select(
-        F.col("__id").alias("s_id"), F.col("__text").alias("s_text")).distinct()
-    same = F.col("__id").eqNullSafe(F.col("s_id")) & (F.col("__text") == F.col("s_text"))
+        F.col("__id").alias("__s_id"), F.col("__text").alias("__s_text")).distinct()
+    same = F.col("__id").eqNullSafe(F.col("__s_id")) & (F.col("__text") == F.col("__s_text"))
     found = texts.dropDuplicates(["__id", "__text"]).join(suspects, same, "left_semi").select(
         "__id", "__text", words(F.col("text")).alias("words"))
     hits = found.select("__id", "__text", F.explode(F.arrays_zip(
@@ -99,12 +99,12 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _small(windows), "window").groupBy("__id", "__text").agg(
         F.sort_array(F.collect_list("place")).alias("places"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("item_ids"))
-    hits = hits.select(F.col("__id").alias("s_id"), F.col("__text").alias("s_text"),
+    hits = hits.select(F.col("__id").alias("__s_id"), F.col("__text").alias("__s_text"),
                        _covered(F.col("places")).alias("n_hit"), "item_ids")
     return rows.join(hits, same, "left").withColumns({
         "n_hit": F.coalesce("n_hit", F.lit(0).cast("bigint")),
         "item_ids": F.coalesce("item_ids", F.array().cast(hits.schema["item_ids"].dataType)),
-    }).drop("__id", "__text", "s_id", "s_text")
+    }).drop("__id", "__text", "__s_id", "__s_text")
 
 
 def is_contaminated() -> Column:
