@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.expressions import let
+
 #: An assignment of a value to a name that promises a secret; letters in either case.
 ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,7 +36,7 @@ CLASS_BITS = ((r"^[0-9a-fA-F]+$", 3.0), (r"^([^a-z]+|[^A-Z]+)$", 3.5), (r"", 3.7
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]?[0-9-]*Z?$",
-    r"^/?([A-Za-z_-]+/)+[A-Za-z0-9_-]{0,15}$",
+    r"^/?([A-Za-z_-]++/)++[A-Za-z0-9_-]{0,15}$",
     r"(?i)example|placeholder|changeme",
 )
 
@@ -68,7 +70,8 @@ def suspicious(value: Column) -> Column:
     """From the first to the last window of `value` with too much entropy, or NULL.
 
     The entropy of a window of n characters is log2(n) less the mean of log2 of the count of each
-    character. The state keeps the sum of count * log2(count) and changes it by two counts a step.
+    character. The state keeps the window and the sum of count * log2(count), which changes by two
+    counts a step, so the time is linear in the length of the string.
     """
     limit = F.lit(0.0)
     for pattern, bits in reversed(CLASS_BITS):
@@ -80,26 +83,32 @@ def suspicious(value: Column) -> Column:
     def count_in(window: Column, letter: Column) -> Column:
         return F.length(window) - F.length(F.replace(window, letter, F.lit("")))
 
-    def step(state: Column, i: Column) -> Column:
-        low = F.greatest(i - WINDOW, F.lit(0))
-        before = F.substr(value, low + 1, i - low)
-        entering, leaving = F.substr(value, i + 1, F.lit(1)), F.substr(value, low + 1, F.lit(1))
+    def step(state: Column, entering: Column) -> Column:
+        before, i = state["window"], state["letters"]
         full = i >= WINDOW
-        left = count_in(before, leaving)
+        leaving = F.substring(before, 1, 1)
         there = count_in(before, entering) - F.when(full & (entering == leaving), 1).otherwise(0)
-        total = (state["sum"] + weight(there + 1) - weight(there)
-                 + F.when(full, weight(left - 1) - weight(left)).otherwise(0.0))
-        hot = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
-        return F.struct(
-            total.alias("sum"),
-            F.when(hot, F.coalesce(state["first"], i + 1 - WINDOW)).otherwise(state["first"])
-            .alias("first"),
-            F.when(hot, i + 1).otherwise(state["end"]).alias("end"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(None).cast("int").alias("first"),
+        total = (state["sum"] + let(there, lambda n: weight(n + 1) - weight(n))
+                 + F.when(full, let(count_in(before, leaving), lambda n: weight(n - 1) - weight(n)))
+                 .otherwise(0.0))
+
+        def after(total: Column) -> Column:
+            hot = (i >= WINDOW - 1) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW
+                                       >= state["limit"])
+            return F.struct(
+                total.alias("sum"),
+                F.concat(F.when(full, F.substring(before, 2, WINDOW)).otherwise(before), entering)
+                .alias("window"), (i + 1).alias("letters"), state["limit"].alias("limit"),
+                F.when(hot, F.coalesce(state["first"], i + 1 - WINDOW)).otherwise(state["first"])
+                .alias("first"),
+                F.when(hot, i + 1).otherwise(state["end"]).alias("end"))
+
+        return let(total, after)
+
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit("").alias("window"), F.lit(0).alias("letters"),
+                     limit.alias("limit"), F.lit(None).cast("int").alias("first"),
                      F.lit(None).cast("int").alias("end"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step,
-                       lambda s: F.when(s["end"].isNotNull(), s))
+    return F.aggregate(F.split(value, ""), start, step, lambda s: F.when(s["end"].isNotNull(), s))
 
 
 def listed(spans: Column) -> Column:
