@@ -3,6 +3,8 @@
 A tree is built from the tags, with the end tags that HTML lets authors leave out. Rendering walks
 the tree: hidden elements are skipped, blocks start on new lines, paragraphs are set apart by a
 blank line, list items get their marks, and the cells of a table are aligned in columns.
+
+The work grows with the length of a page, also where tags are left open or nested without end.
 """
 
 from __future__ import annotations
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 
 from wardline.llm.batches import in_slices
 
-TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""",
-    re.DOTALL)
+MARKUP = re.compile(r"<(?:!--|[!?]|(/?)[a-zA-Z])")
+NAME_END = re.compile(r"[\s/>]")
+#: What ends a tag, or begins a quoted value, which may hold a ">".
+TAG_END = re.compile(r""">|=\s*["']""")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements without content, elements whose content is not markup, and those never shown.
 VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
@@ -48,24 +51,94 @@ ENDS_PARAGRAPH = (APART | BLOCKS) - {"option", "tr", "caption", "body", "html"}
 PARAGRAPH_BOUNDS = {*"button td th table caption object".split()}
 #: What a head can hold. Anything else ends it, as its end tag may be left out.
 IN_HEAD = {*"base basefont bgsound link meta noframes noscript script style template title".split()}
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-#: A table cell can span so many columns, as in the HTML standard.
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
+#: A table cell can span so many columns and rows, as in the HTML standard. Cells beyond the last
+#: column share it.
 MOST_COLUMNS = 1000
+MOST_ROWS = 65534
+#: Longer cells do not widen their column for the other rows.
+WIDEST_COLUMN = 200
+#: Lists and tables inside so many others are shown without indents and columns of their own.
+MOST_NESTED = 50
+LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "columns", "start", "children")
+    """A tag with what it holds.
+
+    An element that is `hidden` hides all inside it. One that is not `seen` shows no text itself,
+    but elements inside it can be visible again.
+    """
 
-    def __init__(self, tag: str, attributes: str = ""):
+    __slots__ = ("tag", "hidden", "seen", "columns", "rows", "start", "children")
+
+    def __init__(self, tag: str, attributes: str = "", seen: bool = True):
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+        style = found.get("style", "")
+        visibility = VISIBILITY.findall(style)
         self.tag = tag
-        self.hidden = tag in UNSEEN or "hidden" in found or bool(
-            HIDDEN_STYLE.search(found.get("style", "")))
+        self.hidden = tag in UNSEEN or "hidden" in found or bool(NO_DISPLAY.search(style))
+        self.seen = visibility[-1].lower() == "visible" if visibility else seen
         self.columns = _number(found.get("colspan"), 1, MOST_COLUMNS)
+        self.rows = MOST_ROWS if found.get("rowspan") == "0" else _number(
+            found.get("rowspan"), 1, MOST_ROWS)
         self.start = _number(found.get("start"), 1, 10**9)
         self.children: list[Element | str] = []
 
 
+class Markup:
+    """Finds the tags and comments of a page from front to back.
+
+    Where a tag turns out to have no end, what was learnt on the way is kept, so that a page full of
+    such tags is not read to its end for each of them.
+    """
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last_end = page.rfind(">")
+        self.name_end = self.tag_end = -1
+        #: Opening quotes after which no tag ends.
+        self.lost: set[int] = set()
+
+    def after(self, at: int) -> tuple[int, int, bool, str, str] | None:
+        """Start, end, whether it is an end tag, name and attributes; comments have no name."""
+        for found in MARKUP.finditer(self.page, at):
+            start = found.start()
+            if found[0] == "<!--":
+                end = self.page.find("-->", start + 2)
+                return start, end + 3 if end >= 0 else len(self.page), False, "", ""
+            if start > self.last_end:
+                continue
+            if found[1] is None:
+                return start, self.page.find(">", start) + 1, False, "", ""
+            if self.name_end < found.end():
+                self.name_end = NAME_END.search(self.page, found.end()).start()
+            end = self._end()
+            if end >= 0:
+                name = self.page[found.end() - 1:self.name_end].lower()
+                return start, end + 1, bool(found[1]), name, self.page[self.name_end:end]
+        return None
+
+    def _end(self) -> int:
+        """Where the tag with the name just read ends, or -1."""
+        if self.tag_end < self.name_end:
+            self.tag_end = TAG_END.search(self.page, self.name_end).start()
+        at, passed = self.tag_end, []
+        while found := TAG_END.search(self.page, at):
+            if found[0] == ">":
+                return found.start()
+            quote = found.end() - 1
+            if quote in self.lost:
+                break
+            passed.append(quote)
+            at = self.page.find(self.page[quote], quote + 1) + 1
+            if not at:
+                break
+        self.lost.update(passed)
+        return -1
+
+
 def build_tree(page: str) -> Element:
     """The elements of a page, under one root; what cannot be read as a tag is text."""
     root = Element("html")
@@ -92,14 +165,15 @@ def build_tree(page: str) -> Element:
         open_[-1].children.append(text)
 
     at = 0
-    while match := TOKEN.search(page, at):
-        if match.start() > at:
-            add_text(html.unescape(page[at:match.start()]))
-        at = match.end()
-        if not match[2]:
+    markup = Markup(page)
+    while found := markup.after(at):
+        start, end, is_end, tag, attributes = found
+        if start > at:
+            add_text(_unescape(page[at:start]))
+        at = end
+        if not tag:
             continue
-        tag = match[2].lower()
-        if match[1]:
+        if is_end:
             if places[tag]:
                 end_from(places[tag][-1])
             continue
@@ -109,17 +183,17 @@ def build_tree(page: str) -> Element:
             close({"p"}, PARAGRAPH_BOUNDS)
         if tag in ENDS:
             close(*ENDS[tag])
-        element = Element(tag, match[3])
+        element = Element(tag, attributes, open_[-1].seen)
         open_[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             stop = end.start() if end else len(page)
-            element.children.append(html.unescape(page[at:stop]))
+            element.children.append(_unescape(page[at:stop]))
             at = end.end() if end else len(page)
         elif tag not in VOID:
             places[tag].append(len(open_))
             open_.append(element)
-    add_text(html.unescape(page[at:]))
+    add_text(_unescape(page[at:]))
     return root
 
 
@@ -132,27 +206,26 @@ class Layout:
 
     def __init__(self):
         self.lines: list[str] = []
-        self.line = ""
+        #: The pieces of the line that is being written, none of them empty.
+        self.line: list[str] = []
         self.blank = False
 
     def write(self, text: str, keep_space: bool = False) -> None:
         if keep_space:
             first, *rest = text.split("\n")
-            self.line += first
+            self.line += [first] if first else []
             for line in rest:
                 self.end_line(keep_empty=True)
-                self.line = line
+                self.line = [line] if line else []
             return
         words = text.split()
-        if not words:
-            self.line += " " if text and self.line and not self.line.endswith(" ") else ""
-            return
-        if text[0].isspace() and self.line and not self.line.endswith(" "):
-            self.line += " "
-        self.line += " ".join(words) + (" " if text[-1].isspace() else "")
+        if text and text[0].isspace() and self.line and not self.line[-1].endswith(" "):
+            self.line.append(" ")
+        if words:
+            self.line.append(" ".join(words) + (" " if text[-1].isspace() else ""))
 
     def end_line(self, keep_empty: bool = False) -> None:
-        line, self.line = self.line.rstrip(), ""
+        line, self.line = "".join(self.line).rstrip(), []
         if line or keep_empty:
             if self.blank and self.lines:
                 self.lines.append("")
@@ -165,7 +238,7 @@ class Layout:
 
     def add(self, lines: list[str]) -> None:
         for line in lines:
-            self.line = line
+            self.line = [line]
             self.end_line(keep_empty=True)
 
 
@@ -192,7 +265,11 @@ def visible_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, source: str = "html", text: str = "text") -> DataFrame:
-    """`pages` with their visible text; a column of that name is replaced."""
+    """`pages` with their visible text; a column of that name is replaced.
+
+    Every row gets the text of its own page, so repeated rows stay repeated. A NULL or empty page
+    gives an empty text.
+    """
     kept = [c for c in pages.columns if c != text]
     schema = pages.select(*kept, F.lit("").alias(text)).schema
 
@@ -211,76 +288,118 @@ def visible_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "page_id", "url", "text")
 
 
-def _lines(element: Element) -> Steps:
+def _lines(element: Element, depth: int = 0) -> Steps:
     page = Layout()
-    yield _children(element, page, element.tag == "pre")
+    yield _children(element, page, element.tag == "pre", depth)
     page.end_line()
     return page.lines
 
 
-def _children(element: Element, page: Layout, keep_space: bool) -> Steps:
+def _children(element: Element, page: Layout, keep_space: bool, depth: int) -> Steps:
+    """Write what an element holds; `depth` counts the lists and tables around it."""
     number = element.start
+    nested = depth >= MOST_NESTED
     for child in element.children:
         if isinstance(child, str):
-            page.write(child, keep_space)
+            if element.seen:
+                page.write(child, keep_space)
         elif child.hidden:
             continue
         elif child.tag == "br":
-            page.end_line(keep_empty=True)
+            if element.seen:
+                page.end_line(keep_empty=True)
         elif child.tag == "li":
             page.end_line()
             mark = f"{number}. " if element.tag == "ol" else "- "
             number += 1
-            lines = (yield _lines(child)) or [""]
-            page.add([mark + lines[0], *(" " * len(mark) + line for line in lines[1:])])
-        elif child.tag == "table":
+            if nested:
+                page.write(mark if child.seen else "")
+                yield _children(child, page, keep_space, depth)
+                page.end_line()
+                continue
+            lines = yield _lines(child, depth + 1)
+            if child.seen:
+                first, *rest = lines or [""]
+                page.add([mark + first, *(" " * len(mark) + line for line in rest)])
+            else:
+                page.add(lines)
+        elif child.tag == "table" and not nested:
             page.set_apart()
-            page.add((yield _table(child)))
+            page.add((yield _table(child, depth + 1)))
             page.set_apart()
         elif child.tag in APART:
             page.set_apart()
-            yield _children(child, page, keep_space or child.tag == "pre")
+            yield _children(child, page, keep_space or child.tag == "pre", depth)
             page.set_apart()
-        elif child.tag in BLOCKS:
+        elif child.tag in BLOCKS or nested and child.tag in ("td", "th"):
             page.end_line()
-            yield _children(child, page, keep_space)
+            yield _children(child, page, keep_space, depth)
             page.end_line()
         else:
-            yield _children(child, page, keep_space)
+            yield _children(child, page, keep_space, depth)
 
 
-def _table(table: Element) -> Steps:
-    """Rows with their cells in columns; a cell of several lines becomes one, joined by spaces."""
-    rows: list[list[str]] = []
+def _table(table: Element, depth: int) -> Steps:
+    """Rows with their cells in columns; a cell of several lines becomes one, joined by spaces.
+
+    A cell that spans rows keeps its columns in the rows below. Columns without text take no room.
+    """
+    rows: list[dict[int, list[str]]] = []
     lines_before: list[str] = []
+    #: The row from which on a column is free again, and the next column of the current row.
+    free_from: dict[int, int] = {}
+    column = 0
 
     def collect(element: Element) -> Steps:
+        nonlocal column
         for child in element.children:
             if isinstance(child, str):
-                lines_before.extend([" ".join(child.split())] if child.strip() else [])
+                lines_before.extend(
+                    [" ".join(child.split())] if element.seen and child.strip() else [])
             elif child.hidden:
                 continue
             elif child.tag == "tr":
-                rows.append([])
+                rows.append({})
+                column = 0
                 yield collect(child)
             elif child.tag in ("td", "th"):
                 if not rows:
-                    rows.append([])
-                lines = yield _lines(child)
-                rows[-1] += [" ".join(" ".join(lines).split()), *[""] * (child.columns - 1)]
+                    rows.append({})
+                text = " ".join(" ".join((yield _lines(child, depth))).split())
+                while free_from.get(column, 0) >= len(rows) and column < MOST_COLUMNS - 1:
+                    column += 1
+                if text:
+                    rows[-1].setdefault(column, []).append(text)
+                after = min(column + child.columns, MOST_COLUMNS)
+                for spanned in range(column, after):
+                    free_from[spanned] = len(rows) - 1 + child.rows
+                column = min(after, MOST_COLUMNS - 1)
             elif child.tag in ("thead", "tbody", "tfoot"):
+                free_from.clear()
                 yield collect(child)
+                free_from.clear()
             else:
-                lines_before.extend((yield _lines(child)))
+                lines_before.extend((yield _lines(child, depth)))
 
     yield collect(table)
-    widths = [max(len(row[i]) for row in rows if i < len(row))
-              for i in range(max(map(len, rows), default=0))]
-    return lines_before + ["  ".join(
-        cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip()
-        for row in rows if any(row)]
+    cells = [{place: " ".join(texts) for place, texts in row.items()} for row in rows if row]
+    widths: dict[int, int] = {}
+    for row in cells:
+        for place, text in row.items():
+            widths[place] = max(widths.get(place, 0), min(len(text), WIDEST_COLUMN))
+    shown = sorted(widths.items())
+    return lines_before + [
+        "  ".join(row.get(place, "").ljust(width) for place, width in shown).rstrip()
+        for row in cells]
 
 
 def _number(text: str | None, default: int, most: int) -> int:
-    return min(int(text), most) if text and text.isascii() and text.isdigit() and int(
-        text[:12]) else default
+    if not text or not text.isascii() or not text.isdigit():
+        return default
+    return min(int(text.lstrip("0")[:12] or 0), most) or default
+
+
+def _unescape(text: str) -> str:
+    """`text` with its character references resolved, also those of thousands of digits."""
+    return html.unescape(LONG_REFERENCE.sub(
+        lambda found: "&#" + (found[1].lstrip("0")[:8] or "0"), text))
