@@ -166,3 +166,28 @@ def test_incidents_of_a_log_with_gaps_and_repeated_rows(spark):
                  for r in incidents.incidents(df).collect())
     assert got == [("a", "2", "HARD", 2, 5, 2, 5), ("a", "6", "WARN", 6, None, 1, 1),
                    ("b", "3", "WARN", 3, None, 1, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_each_year_has_the_scorecard_of_its_own_landings(spark, request, folder, workdir):
+    src = request.getfixturevalue(folder)
+    got = {(r["hospital_id"], r["year"]): r for r in history.scorecard_by_year(
+        spark, src, workdir).collect()}
+    columns = ["hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
+               *G.MEASURE_COLUMNS, "_source_batch_id"]
+    years = {t.year for t in moments(src, "hospital_general")}
+    want = {}
+    for year in years:
+        for r in duck(src, gold_sql.SCORECARD_SQL, f"year(timezone('UTC', _ingest_ts)) = {year}"):
+            want[r["hospital_id"], year] = r
+    assert got.keys() == want.keys() and len(years) > 1
+    for (hospital, year), row in got.items():
+        assert [_norm(row[c]) for c in columns] == [
+            pytest.approx(v) if isinstance(v, float) else v
+            for v in (_norm(want[hospital, year][c]) for c in columns)]
+        before = want.get((hospital, year - 1), {})
+        for column, change in (("overall_rating", "rating_change"),
+                               ("readmission_rate_overall", "readmission_rate_change")):
+            now, then = row[column], before.get(column)
+            missing = now is None or then is None
+            assert _norm(row[change]) == (None if missing else pytest.approx(float(now) - float(then)))

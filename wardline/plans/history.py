@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import plain_decimal
+from wardline.functions.columns import plain_decimal, utc_date
 from wardline.plans import gold as G
 from wardline.plans import silver as S
 from wardline.session import fresh_dir
@@ -20,6 +20,7 @@ from wardline.sources import raw as R
 from wardline.sources import tables
 
 HOSPITAL_HISTORY = "hospital_history"
+YEARLY_SCORECARD = "hospital_scorecard_by_year"
 READMISSION_FEATURES = "readmission_features"
 DETAILS = S.HOSPITAL_COLUMNS[1:13]  # hospital_name .. overall_rating
 RESULT_MEASURE = "READM_30_HOSP_WIDE"
@@ -66,6 +67,56 @@ def hospital_history_build(spark: SparkSession, source_dir: str, warehouse: str
                             f"{warehouse}/{HOSPITAL_HISTORY}")
 
 
+# --- scorecards of past years --------------------------------------------------------
+
+def yearly_scorecards(raw: dict[str, DataFrame]) -> DataFrame:
+    """One scorecard per calendar year, each from that year's landings alone, in a single pass."""
+    landed_in = F.year(utc_date("_ingest_ts"))
+    at = S.build_time()
+
+    def newest(source: str) -> DataFrame:
+        rows = raw[source]
+        if source != R.HOSPITAL:
+            name = "hcahps_measure_id" if source == R.PATIENT_SURVEY else "measure_id"
+            rows = rows.where(F.trim(name).isin(*G.measure_ids(source)))
+        return S.newest_rows(rows, source, per={"year": landed_in})
+
+    values = G.measure_values(*[
+        typed(newest(source), at).withColumn("year", landed_in) for source, typed in (
+            (R.READMISSIONS, S.readmission_projection),
+            (R.PATIENT_SURVEY, S.experience_projection), (R.TIMELY_CARE, S.care_projection))
+    ], keep=("year",))
+    measures = values.groupBy("hospital_id", "year").agg(*G.measure_means())
+    hospitals = S.type_hospital(newest(R.HOSPITAL), at).withColumn("year", landed_in)
+    return hospitals.join(measures, ["hospital_id", "year"], "left").select(
+        "hospital_id", "year", "hospital_name", "state", "hospital_type", "overall_rating",
+        *G.MEASURE_COLUMNS, at.alias("_gold_ts"), F.col("_batch_id").alias("_source_batch_id"))
+
+
+def with_yearly_changes(cards: DataFrame) -> DataFrame:
+    """Rating and readmission rate against the year before; NULL where that year has none."""
+    years = Window.partitionBy("hospital_id").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+
+    def change(column: str) -> Column:
+        return F.when(follows, F.col(column) - F.lag(column).over(years))
+
+    return cards.select(
+        *[c for c in cards.columns if not c.startswith("_")],
+        change("overall_rating").alias("rating_change"),
+        change("readmission_rate_overall").cast("decimal(7,4)").alias("readmission_rate_change"),
+        "_gold_ts", "_source_batch_id")
+
+
+def scorecard_by_year(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                      ) -> DataFrame:
+    """Write the scorecard over time, partitioned by state: a row per hospital and year."""
+    warehouse = warehouse or fresh_dir(spark, "warehouse")
+    cards = with_yearly_changes(yearly_scorecards(
+        {name: R.read_raw(spark, source_dir, name) for name in R.RAW_TABLES}))
+    return G.write_by_state(cards, f"{warehouse}/{YEARLY_SCORECARD}", cards.schema)
+
+
 # --- readmission results -----------------------------------------------------------
 
 def readmission_publications(raw: DataFrame, measure_ids: Sequence[str] | None = None) -> DataFrame:

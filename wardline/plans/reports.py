@@ -255,24 +255,33 @@ def coverage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage(S.Curated(spark, source_dir).hospitals)
 
 
-def measure_benchmarks(readm: DataFrame, experience: DataFrame, care: DataFrame) -> DataFrame:
-    """Per state and measure: reporting hospitals and mean, min, max value."""
+def reported_values(readm: DataFrame, experience: DataFrame, care: DataFrame) -> DataFrame:
+    """Every numeric value of the curated measure tables whose hospital has a state."""
+    wording = F.col("measure_name").alias("wording")
     parts = [
-        readm.select("state", "measure_id", F.lit("readmission").alias("domain"), "hospital_id",
+        readm.select("state", "measure_id", F.lit("readmission").alias("domain"), "hospital_id", wording,
                      F.col("predicted_readmission_rate").cast("double").alias("value")),
         experience.select("state", F.col("hcahps_measure_id").alias("measure_id"),
                           F.lit("patient_experience").alias("domain"), "hospital_id",
+                          F.col("hcahps_question").alias("wording"),
                           F.col("top_box_percent").cast("double").alias("value")),
-        care.select("state", "measure_id", F.lit("timely_care").alias("domain"), "hospital_id",
+        care.select("state", "measure_id", F.lit("timely_care").alias("domain"), "hospital_id", wording,
                     plain_number(F.col("score")).alias("value")),
     ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]) \
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]) \
         .where(F.col("state").isNotNull() & F.col("value").isNotNull())
-    return rows.groupBy("state", "measure_id", "domain").agg(
-        F.count_distinct("hospital_id").alias("n_hospitals"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"))
+
+
+def value_statistics() -> list[Column]:
+    """The figures of a benchmark: reporting hospitals, and mean, least and greatest value."""
+    return [F.count_distinct("hospital_id").alias("n_hospitals"), F.avg("value").alias("mean_value"),
+            F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+
+
+def measure_benchmarks(readm: DataFrame, experience: DataFrame, care: DataFrame) -> DataFrame:
+    """Per state and measure: reporting hospitals and mean, min, max value."""
+    return reported_values(readm, experience, care).groupBy("state", "measure_id", "domain").agg(
+        *value_statistics())
 
 
 def state_measure_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:

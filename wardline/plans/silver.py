@@ -48,15 +48,29 @@ def build_time(at: dt.datetime | None = None) -> Column:
     return F.lit(at).cast(T.TimestampType())
 
 
-def _newest(raw: DataFrame, source: str, keys: dict[str, Column], per_landing: bool = False
-            ) -> DataFrame:
-    """Raw rows with ``keys`` computed (as ``key_<name>``), NULL keys dropped,
+def raw_key(source: str) -> dict[str, Column]:
+    """The key of a curated table, computed from the rows of its raw table."""
+    if source == R.HOSPITAL:
+        return {"hospital_id": facility_key("facility_id")}
+    if source == R.PATIENT_SURVEY:
+        return {"hospital_id": facility_key("facility_id"),
+                "hcahps_measure_id": F.trim("hcahps_measure_id")}
+    key = {"hospital_id": facility_key("facility_id"), "measure_id": F.trim("measure_id")}
+    return key | ({"start_date": parse_period_date("start_date")}
+                  if source == R.READMISSIONS else {})
+
+
+def newest_rows(raw: DataFrame, source: str, per_landing: bool = False,
+                per: dict[str, Column] | None = None) -> DataFrame:
+    """Raw rows with their key computed (as ``key_<name>``), NULL keys dropped,
     newest row per key.
 
     With ``per_landing`` the newest row per key and ``_ingest_ts`` is kept: at each of those
-    moments, it is the row that a build of everything landed until then would keep.
+    moments, it is the row that a build of everything landed until then would keep. ``per`` names
+    further columns that split the rows, such as the year of landing.
     """
     src = R.SOURCE_COLUMNS[source]
+    keys = raw_key(source) | (per or {})
     if per_landing:
         keys = {**keys, "landed_at": F.col("_ingest_ts")}
     named = {f"key_{k}": e for k, e in keys.items()}
@@ -71,7 +85,7 @@ def _newest(raw: DataFrame, source: str, keys: dict[str, Column], per_landing: b
 
 def newest_hospital_rows(raw: DataFrame, per_landing: bool = False) -> DataFrame:
     """Newest raw hospital row per normalised id (before the state filter)."""
-    return _newest(raw, R.HOSPITAL, {"hospital_id": facility_key("facility_id")}, per_landing)
+    return newest_rows(raw, R.HOSPITAL, per_landing)
 
 
 def type_hospital(newest: DataFrame, built_at: Column) -> DataFrame:
@@ -128,11 +142,7 @@ def newest_readmission_rows(raw: DataFrame, measure_ids=None, per_landing: bool
     """Newest raw readmission row per (hospital, measure, period start), keys as ``key_*``."""
     if measure_ids is not None:
         raw = raw.where(F.trim("measure_id").isin(*measure_ids))
-    return _newest(raw, R.READMISSIONS, {
-        "hospital_id": facility_key("facility_id"),
-        "measure_id": F.trim("measure_id"),
-        "start_date": parse_period_date("start_date"),
-    }, per_landing)
+    return newest_rows(raw, R.READMISSIONS, per_landing)
 
 
 def type_readmissions(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
@@ -168,10 +178,7 @@ def newest_survey_rows(raw: DataFrame, measure_ids=None, per_landing: bool = Fal
     """Newest raw survey row per (hospital, survey measure), keys as ``key_*`` columns."""
     if measure_ids is not None:
         raw = raw.where(F.trim("hcahps_measure_id").isin(*measure_ids))
-    return _newest(raw, R.PATIENT_SURVEY, {
-        "hospital_id": facility_key("facility_id"),
-        "hcahps_measure_id": F.trim("hcahps_measure_id"),
-    }, per_landing)
+    return newest_rows(raw, R.PATIENT_SURVEY, per_landing)
 
 
 def type_patient_experience(raw: DataFrame, built_at: Column, measure_ids=None) -> DataFrame:
@@ -204,10 +211,7 @@ def newest_care_rows(raw: DataFrame, measure_ids=None, per_landing: bool = False
     """Newest raw care row per (hospital, measure), keys as ``key_*`` columns."""
     if measure_ids is not None:
         raw = raw.where(F.trim("measure_id").isin(*measure_ids))
-    return _newest(raw, R.TIMELY_CARE, {
-        "hospital_id": facility_key("facility_id"),
-        "measure_id": F.trim("measure_id"),
-    }, per_landing)
+    return newest_rows(raw, R.TIMELY_CARE, per_landing)
 
 
 def care_order(newest: DataFrame) -> Column:
