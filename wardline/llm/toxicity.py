@@ -142,10 +142,11 @@ def labelled_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
                    ) -> CompressionClassifier:
     """Train on at most `texts` labelled texts of each class, leaving out held-out documents.
 
-    Labels that are NULL or belong to no document are ignored.
+    Labels that are NULL or belong to no document are ignored. A document that is labelled both ways
+    counts as toxic, as one reader's objection is enough.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-    usable = usable.select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total, bad = usable.agg(F.count("*"), F.sum("toxic")).first()
     chosen = None
     for label in (0, 1):
