@@ -29,7 +29,7 @@ def cluster_keys(columns: Sequence[str]) -> list[str]:
     return ["state"]
 
 
-def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Range-partition on ``keys`` and sort inside each partition.
 
     Range partitioning samples the keys to pick boundaries, so every output
@@ -48,8 +48,8 @@ def clustered_write(df: DataFrame, path: str) -> DataFrame:
     return tables.read(df.sparkSession, path, df.schema)
 
 
-def with_positions(df: DataFrame, keys: Sequence[str], folder: str, position: str = "_position"
-                   ) -> DataFrame:
+def with_positions(df: DataFrame, keys: Sequence[str | Column], folder: str,
+                   position: str = "_position") -> DataFrame:
     """``df`` with each row's exact place, from 0, in the order of ``keys``.
 
     Rows are sorted by range and written to the new folder ``folder``; each

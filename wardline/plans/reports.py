@@ -152,17 +152,24 @@ def dash_readmission_by_type(spark: SparkSession, source_dir: str, warehouse: st
     return readmission_by_type(card)
 
 
-def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
-    rows = card.where(F.col("state") == F.lit(state))
+def hospital_lookup(card: DataFrame, bench: DataFrame) -> DataFrame:
+    """What the lookup shows of each hospital, with its id, in no order."""
     pct = bench.select("hospital_id", "year", "overall_rating_pctile")
-    joined = rows.join(pct, ["hospital_id", "year"], "left")
-    return (joined.orderBy(F.desc_nulls_last("overall_rating"), F.asc("hospital_name"),
-                           F.asc("hospital_id"))
-            .select("hospital_name", "state", "hospital_type", "overall_rating",
-                    F.round(F.col("readmission_rate_overall") * 100, 2).cast("double")
-                    .alias("readmission_pct"),
-                    F.col("hcahps_overall_topbox").alias("patient_exp_topbox_pct"),
-                    F.round("overall_rating_pctile", 1).alias("peer_pctile")))
+    return card.join(pct, ["hospital_id", "year"], "left").select(
+        "hospital_id", "hospital_name", "state", "hospital_type", "overall_rating",
+        F.round(F.col("readmission_rate_overall") * 100, 2).cast("double").alias("readmission_pct"),
+        F.col("hcahps_overall_topbox").alias("patient_exp_topbox_pct"),
+        F.round("overall_rating_pctile", 1).alias("peer_pctile"))
+
+
+def lookup_order() -> list[Column]:
+    """Best-rated hospitals first, as the lookup lists those of a state."""
+    return [F.desc_nulls_last("overall_rating"), F.asc("hospital_name"), F.asc("hospital_id")]
+
+
+def state_lookup(card: DataFrame, bench: DataFrame, state: str) -> DataFrame:
+    rows = hospital_lookup(card.where(F.col("state") == F.lit(state)), bench)
+    return rows.orderBy(*lookup_order()).drop("hospital_id")
 
 
 def dash_state_lookup(spark: SparkSession, source_dir: str, state: str = "TX",
