@@ -69,6 +69,12 @@ def test_tokens_stem_and_pair(spark):
     assert row["x"] == ["low", "readmission", "rate", "low readmission", "readmission rate"]
 
 
+def test_tokens_split_a_text_once(spark):
+    row = spark.range(1).select(F.concat(F.lit("low "), F.lit("rates "), F.col("id")).alias("t"))
+    plan = row.select(P.tokens(F.col("t")).alias("terms"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def _brute_tokens(text):
     import re
     words = [w for w in re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
