@@ -73,6 +73,27 @@ def test_newest_row_ignores_input_order(spark):
     assert want == [("j", 2, "x"), ("k", 1, "b")]
 
 
+def test_newest_row_keeps_and_orders_any_text(spark):
+    texts = [None, "", "\x00", "\x00a", "\x01", "\x01\x01", "\x01\x02", "\x02", "a", "a\x00", "a\x01", "ab", "é"]
+    rows = [(f"{i}-{j}", 1, *pair) for i, a in enumerate(texts) for j, c in enumerate(texts)
+            for pair in ((a, c), (c, a))]
+    df = spark.createDataFrame(rows, "k string, o int, p string, q string")
+    got = {r["k"]: (r["p"], r["q"]) for r in latest_per_key(df, ["k"], ["o"]).collect()}
+
+    def place(row):
+        return [(x is not None, (x or "").encode()) for x in row]
+
+    assert got == {f"{i}-{j}": max((a, c), (c, a), key=place)
+                   for i, a in enumerate(texts) for j, c in enumerate(texts)}
+
+
+def test_newest_row_moves_its_texts_as_one(spark):
+    df = spark.createDataFrame([("k", 1, "a", "b", "c")], "k string, o int, p string, q string, r string")
+    plan = latest_per_key(df, ["k"], ["o"])._jdf.queryExecution().executedPlan()
+    exchanged = plan.toString().partition("Exchange hashpartitioning")[2]
+    assert "_texts" in exchanged.partition("Project")[0]
+
+
 def test_header_names():
     assert snake_case("City/Town") == "city_town"
     assert snake_case("Score (%), Adj") == "score_%_adj"
